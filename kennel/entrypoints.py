@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kennel.plans import audits as A
 from kennel.plans import consolidate as C
 from kennel.plans import report as R
+from kennel.plans import usage as U
 from kennel.sources.tables import read_inputs
 
 
@@ -54,3 +56,127 @@ def chart_series(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_entries_by_activity(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_entries_by_activity(read_inputs(spark, root))
+
+
+# Audits ---------------------------------------------------------------------
+
+def gate_violation_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.gate_violation_counts(read_inputs(spark, root))
+
+
+def schema_describe(spark: SparkSession, root: str) -> DataFrame:
+    return A.schema_describe(C.consolidate(read_inputs(spark, root)))
+
+
+def activity_label_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    return A.activity_label_cleaning(read_inputs(spark, root).activities)
+
+
+def orphan_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    return A.orphan_event_audit(read_inputs(spark, root))
+
+
+def pets_without_events(spark: SparkSession, root: str) -> DataFrame:
+    return A.pets_without_events(read_inputs(spark, root))
+
+
+def duplicate_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    return A.duplicate_event_audit(read_inputs(spark, root, with_drop_date=True))
+
+
+def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return A.registry_conflicts(read_inputs(spark, root).registry)
+
+
+def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return A.data_quality_scorecard(read_inputs(spark, root, with_drop_date=True))
+
+
+def unknown_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    return A.unknown_label_audit(read_inputs(spark, root))
+
+
+def implausible_dates(spark: SparkSession, root: str) -> DataFrame:
+    return A.implausible_dates(read_inputs(spark, root, with_drop_date=True))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return A.late_arrival_report(read_inputs(spark, root, with_drop_date=True))
+
+
+def duration_numeric(spark: SparkSession, root: str) -> DataFrame:
+    return A.duration_numeric(read_inputs(spark, root))
+
+
+def duration_stats_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    return A.duration_stats_by_activity(read_inputs(spark, root))
+
+
+# Usage analytics ------------------------------------------------------------
+
+def monthly_active_pets(spark: SparkSession, root: str) -> DataFrame:
+    return U.monthly_active_pets(read_inputs(spark, root))
+
+
+def daily_entry_counts(spark: SparkSession, root: str) -> DataFrame:
+    return U.daily_entry_counts(read_inputs(spark, root))
+
+
+def weekday_activity_pattern(spark: SparkSession, root: str) -> DataFrame:
+    return U.weekday_activity_pattern(read_inputs(spark, root))
+
+
+def age_group_activity_mix(spark: SparkSession, root: str) -> DataFrame:
+    return U.age_group_activity_mix(read_inputs(spark, root))
+
+
+def cumulative_monthly_entries(spark: SparkSession, root: str) -> DataFrame:
+    return U.cumulative_monthly_entries(read_inputs(spark, root))
+
+
+def month_over_month_change(spark: SparkSession, root: str) -> DataFrame:
+    return U.month_over_month_change(read_inputs(spark, root))
+
+
+def first_activity_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return U.first_activity_cohorts(read_inputs(spark, root))
+
+
+def rolling_7day_entries(spark: SparkSession, root: str) -> DataFrame:
+    return U.rolling_7day_entries(read_inputs(spark, root))
+
+
+def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return U.daily_volume_anomalies(read_inputs(spark, root))
+
+
+def monthly_entries_trend(spark: SparkSession, root: str) -> DataFrame:
+    return U.monthly_entries_trend(read_inputs(spark, root))
+
+
+def top_active_pets(spark: SparkSession, root: str) -> DataFrame:
+    return U.top_active_pets(read_inputs(spark, root))
+
+
+def owner_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    return U.owner_portfolio(read_inputs(spark, root))
+
+
+def activity_minutes_by_pet_type(spark: SparkSession, root: str) -> DataFrame:
+    return U.activity_minutes_by_pet_type(read_inputs(spark, root))
+
+
+def inactive_pets(spark: SparkSession, root: str) -> DataFrame:
+    return U.inactive_pets(read_inputs(spark, root))
+
+
+def pet_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    return U.pet_activity_profile(read_inputs(spark, root))
+
+
+def health_issue_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return U.health_issue_breakdown(read_inputs(spark, root))
+
+
+def health_visits_by_month_and_type(spark: SparkSession, root: str) -> DataFrame:
+    return U.health_visits_by_month_and_type(read_inputs(spark, root))

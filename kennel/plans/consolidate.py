@@ -94,7 +94,8 @@ def consolidate(inputs: PetInputs) -> DataFrame:
 
 def entry_facts(inputs: PetInputs, log_by: Iterable[str | Column] = (),
                 registry_by: Iterable[str] = (), measures: dict[str, Column] | None = None,
-                log: DataFrame | None = None, include_padding: bool = False) -> DataFrame:
+                log: DataFrame | None = None, include_padding: bool = False,
+                per_registry_row: bool = True) -> DataFrame:
     """Consolidated-row counts at the grain (registry row, log group).
 
     Returns one row per registry row and group of its pet's cleaned entries,
@@ -104,6 +105,10 @@ def entry_facts(inputs: PetInputs, log_by: Iterable[str | Column] = (),
     sum of minutes). Summing ``entries`` over any grouping gives the
     consolidated row count of that grouping. With ``include_padding``, padding
     rows are added with NULL log groups and ``entries`` 1 each.
+
+    With ``per_registry_row=False`` the log groups are only restricted to
+    registered pets (a semi join), so each log row counts once however often
+    its pet is registered; ``registry_by`` must then be empty.
     """
     log = unified_log(inputs) if log is None else log
     if "year_month" not in log.columns:
@@ -113,6 +118,11 @@ def entry_facts(inputs: PetInputs, log_by: Iterable[str | Column] = (),
     aggs = [F.count(F.lit(1)).alias("entries")] + [m.alias(n) for n, m in measures.items()]
     per_pet = (log.where(F.col("pet_id").isNotNull())
                .groupBy(F.col("pet_id"), *log_by).agg(*aggs))
+    if not per_registry_row:
+        if registry_by or include_padding:
+            raise ValueError("registry columns and padding need per_registry_row=True")
+        registered = inputs.registry.select("pet_id").where(F.col("pet_id").isNotNull()).distinct()
+        return per_pet.join(registered, "pet_id", "left_semi")
     registry = inputs.registry.select("pet_id", *registry_by)
     # After pre-aggregation a pet contributes at most one row per group, so
     # this join carries no per-entry skew.
