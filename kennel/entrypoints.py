@@ -9,13 +9,22 @@ output paths instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kennel.plans import audits as A
 from kennel.plans import consolidate as C
 from kennel.plans import report as R
+from kennel.plans import drops as D
+from kennel.plans import jobs as J
 from kennel.plans import usage as U
-from kennel.sources.tables import read_inputs
+from kennel.session import fresh_path
+from kennel.sources.tables import read_feed_lines, read_inputs, read_registry
+
+# Day reported by the one-day report when no day is given: the last day of
+# the service period.
+DEFAULT_RUN_DATE = dt.date(2024, 12, 31)
 
 
 def consolidate(spark: SparkSession, root: str) -> DataFrame:
@@ -180,3 +189,67 @@ def health_issue_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def health_visits_by_month_and_type(spark: SparkSession, root: str) -> DataFrame:
     return U.health_visits_by_month_and_type(read_inputs(spark, root))
+
+
+# Drop files -----------------------------------------------------------------
+
+def activity_drop_rows(spark: SparkSession, root: str) -> DataFrame:
+    return D.activity_drop_rows(read_feed_lines(spark, root))
+
+
+def health_drop_rows(spark: SparkSession, root: str) -> DataFrame:
+    return D.health_drop_rows(read_feed_lines(spark, root))
+
+
+def registry_drop_rows(spark: SparkSession, root: str) -> DataFrame:
+    return D.registry_drop_rows(read_feed_lines(spark, root))
+
+
+def drop_gate_results(spark: SparkSession, root: str) -> DataFrame:
+    return D.drop_gate_results(read_feed_lines(spark, root))
+
+
+def malformed_line_audit(spark: SparkSession, root: str) -> DataFrame:
+    return D.malformed_line_audit(read_feed_lines(spark, root))
+
+
+def header_check(spark: SparkSession, root: str) -> DataFrame:
+    return D.header_check(read_feed_lines(spark, root))
+
+
+def drop_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return D.drop_file_inventory(read_feed_lines(spark, root))
+
+
+def malformed_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_path(spark, "quarantine")
+    return D.quarantine_drop_lines(read_feed_lines(spark, root), f"{out}/accepted",
+                                   f"{out}/quarantine")
+
+
+# End-to-end jobs ------------------------------------------------------------
+
+def pet_report_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    return J.pet_report_batch_job(read_inputs(spark, root), fresh_path(spark, "batch-report"))
+
+
+def drop_files_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return J.drop_files_report_job(read_feed_lines(spark, root), read_registry(spark, root),
+                                   fresh_path(spark, "drop-report"))
+
+
+def consolidated_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    return J.consolidated_csv_export(read_inputs(spark, root), fresh_path(spark, "csv-export"))
+
+
+def lossless_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    return J.lossless_csv_export(read_inputs(spark, root), fresh_path(spark, "lossless-export"))
+
+
+def report_bundle(spark: SparkSession, root: str) -> DataFrame:
+    return J.report_bundle(read_inputs(spark, root), fresh_path(spark, "report-bundle"))
+
+
+def nightly_day_report(spark: SparkSession, root: str) -> DataFrame:
+    return J.nightly_day_report(read_inputs(spark, root), DEFAULT_RUN_DATE,
+                                fresh_path(spark, "day-report"))

@@ -105,3 +105,44 @@ def monthly_entries_by_activity(inputs: PetInputs) -> DataFrame:
     facts = entry_facts(inputs, log_by=["year_month", "activity_type"])
     return (facts.groupBy("year_month", "activity_type")
             .agg(F.sum("entries").cast("long").alias("count")))
+
+
+# Figures over an already built consolidated table ------------------------------
+
+def summary_of_table(consolidated: DataFrame) -> DataFrame:
+    """``summary_kpis`` computed from consolidated rows (for traceable reports)."""
+    figures = consolidated.agg(
+        distinct_count("owner_id").alias("number_of_owners"),
+        distinct_count("pet_id").alias("number_of_pets"))
+    return (figures.unpivot([], ["number_of_owners", "number_of_pets"], "metric", "value")
+            .select("metric", F.col("value").cast("long").alias("value")))
+
+
+def chart_series_of_table(consolidated: DataFrame) -> DataFrame:
+    """``chart_series`` computed from consolidated rows.
+
+    The two entry charts share one pass (grouping sets); the two registry
+    charts count distinct pairs.
+    """
+    pets = distinct_pairs_count(consolidated, "pet_id", "pet_type").select(
+        F.lit(SERIES_PETS_BY_TYPE).alias("series"), F.col("pet_type").alias("category"), "count")
+    owners = distinct_pairs_count(consolidated, "owner_id", "owner_age_group").select(
+        F.lit(SERIES_OWNERS_BY_AGE).alias("series"), F.col("owner_age_group").alias("category"),
+        "count")
+    grouped = (consolidated.groupingSets([["year_month"], ["activity_type"]], "year_month",
+                                         "activity_type")
+               .agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid")))
+    entries = grouped.select(
+        F.when(F.col("gid") == 1, F.lit(SERIES_ENTRIES_BY_MONTH))
+        .otherwise(F.lit(SERIES_ENTRIES_BY_ACTIVITY)).alias("series"),
+        F.when(F.col("gid") == 1, F.col("year_month"))
+        .otherwise(F.col("activity_type")).alias("category"), "count")
+    return pets.unionByName(owners).unionByName(entries)
+
+
+def figures_long(summary: DataFrame, series: DataFrame) -> DataFrame:
+    """Summary and chart rows as one table (sheet, series, category, value)."""
+    return (summary.select(F.lit("summary").alias("sheet"), F.col("metric").alias("series"),
+                           F.lit(None).cast("string").alias("category"), "value")
+            .unionByName(series.select(F.lit("series").alias("sheet"), "series", "category",
+                                       F.col("count").alias("value"))))
