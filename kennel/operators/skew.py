@@ -1,17 +1,32 @@
-"""Skew-safe equi-joins between a large, possibly skewed table and a smaller one.
+"""Skew-safe equi-joins between a large table and a smaller, possibly also
+repeated, one.
 
 A single key (one pet, one drop file) may hold a large share of the large
-side. A plain sort-merge join sends all of that key's rows to one task. Here
-the hot keys are found first with one distributed top-k aggregate whose
-result is bounded by ``max_hot_keys`` rows; each hot key's large-side rows are
-spread over ``ceil(rows / split_rows)`` salt buckets by a deterministic hash
-of the whole row, and the small side's rows for that key are repeated once
-per bucket. Cold keys keep salt 0 and join as usual. Because the salt is a
-hash of row content, a recomputed task after executor loss routes every row
-exactly as before.
-
-Adaptive skew splitting stays enabled as a second line of defence for keys
-below the top-k cut-off.
+side, and may also repeat on the small side, so that its share of the join
+output is the product of both. A plain sort-merge join does all of that
+key's work in one task.
+
+``hot_keys`` counts rows per key on both sides (map-side partial
+aggregation, then a join of the two per-key counts, so no key is ever
+gathered whole) and collects at most ``max_hot_keys`` keys whose input or
+output exceeds the per-task budget ``split_rows``. Each hot key gets a grid
+of ``a x b`` buckets: large-side rows pick a row of the grid by a hash of
+their content and are repeated across its ``b`` columns; small-side rows
+pick a column and are repeated down its ``a`` rows. Every pair of matching
+rows meets in exactly one bucket, and each bucket holds at most about
+``split_rows`` rows of output. ``b`` stays 1 unless the key repeats more
+than ``sqrt(split_rows)`` times on the small side, so the usual case only
+repeats the few small-side rows of the hot key.
+
+For inner joins with hot keys both salted sides are hash-partitioned on
+(key, salts) to the session's shuffle width. The join reuses that
+partitioning, and adaptive execution does not merge user-numbered
+partitions, so buckets whose inputs are small in bytes but whose output is
+large are not coalesced back into one task.
+
+Salts are hashes of row content, so a task recomputed after executor loss
+routes every row exactly as before. Adaptive skew splitting stays enabled as
+a second line of defence for keys below the top-k cut-off.
 """
 
 from __future__ import annotations
@@ -27,21 +42,32 @@ MAX_HOT_KEYS_CONF = "kennel.skew.maxHotKeys"
 DEFAULT_SPLIT_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 
-SALT = "_salt"
-BUCKETS = "_buckets"
+ROW_SALT = "_salt_a"
+COL_SALT = "_salt_b"
+ROWS = "_grid_a"
+COLS = "_grid_b"
 
 
 def _conf_int(spark: SparkSession, key: str, default: int) -> int:
     return int(spark.conf.get(key, str(default)))
 
 
-def hot_keys(big: DataFrame, keys: list[str], split_rows: int | None = None,
+def grid_for(left_rows: int, right_rows: int, split_rows: int) -> tuple[int, int]:
+    """Bucket grid (a, b) keeping each bucket near ``split_rows`` of work."""
+    right_rows = max(right_rows, 1)
+    b = max(1, math.ceil(right_rows / math.sqrt(split_rows)))
+    right_per_col = math.ceil(right_rows / b)
+    a = max(1, math.ceil(left_rows * right_per_col / split_rows),
+            math.ceil(left_rows / split_rows))
+    return a, b
+
+
+def hot_keys(big: DataFrame, small: DataFrame, keys: list[str], split_rows: int | None = None,
              max_hot_keys: int | None = None) -> DataFrame | None:
-    """Keys holding more than ``split_rows`` rows, with their bucket count.
+    """Keys whose join work exceeds ``split_rows``, with their bucket grid.
 
-    Runs one aggregate (partial aggregation map-side, so the hot key itself
-    never lands whole in one task) and collects at most ``max_hot_keys``
-    rows, the largest keys first. Returns None when no key is hot.
+    Runs one job and collects at most ``max_hot_keys`` rows, heaviest first.
+    Returns None when no key is hot.
     """
     spark = big.sparkSession
     split_rows = split_rows or _conf_int(spark, SPLIT_ROWS_CONF, DEFAULT_SPLIT_ROWS)
@@ -49,41 +75,82 @@ def hot_keys(big: DataFrame, keys: list[str], split_rows: int | None = None,
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    counts = (big.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > split_rows))
-    rows = counts.orderBy(F.col("n").desc()).limit(max_hot_keys).collect()
+    left = big.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("l"))
+    right = small.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("r"))
+    work = (left.join(right, keys, "left")
+            .withColumn("r", F.coalesce(F.col("r"), F.lit(0)))
+            .withColumn("w", F.greatest(F.col("l"), F.col("l") * F.col("r"))))
+    rows = (work.where(F.col("w") > split_rows).orderBy(F.col("w").desc())
+            .limit(max_hot_keys).collect())
     if not rows:
         return None
     key_fields = [big.schema[k] for k in keys]
-    schema = T.StructType(key_fields + [T.StructField(BUCKETS, T.IntegerType(), False)])
-    data = [tuple(r[k] for k in keys) + (int(math.ceil(r["n"] / split_rows)),) for r in rows]
+    schema = T.StructType(key_fields + [T.StructField(ROWS, T.IntegerType(), False),
+                                        T.StructField(COLS, T.IntegerType(), False)])
+    data = [tuple(r[k] for k in keys) + grid_for(r["l"], r["r"], split_rows) for r in rows]
     return spark.createDataFrame(data, schema)
 
 
+def _row_hash(df: DataFrame) -> F.Column:
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def salted_join(big: DataFrame, small: DataFrame, keys: str | list[str],
                 how: str = "inner", hot: DataFrame | None | bool = True) -> DataFrame:
-    """``big JOIN small USING (keys)`` with hot keys of ``big`` salted.
+    """``big JOIN small USING (keys)`` with hot keys spread over bucket grids.
 
-    ``how`` is one in which ``big`` drives the result: inner, left, left_semi
-    or left_anti. ``hot`` may be a precomputed hot-key table, None for
-    no salting, or True to detect hot keys now.
+    ``how`` is one in which ``big`` drives the result: inner, left,
+    left_semi or left_anti. Except for inner joins only the large side is
+    split, since its rows must not be repeated. ``hot`` may be a precomputed
+    hot-key table, None for no salting, or True to detect hot keys now.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
     if hot is True:
-        hot = hot_keys(big, keys)
+        hot = hot_keys(big, small, keys)
     if hot is None or hot is False:
         return big.join(small, keys, how)
-    # The hot-key table is bounded by max_hot_keys rows, so broadcasting it is safe.
+    one_column = how != "inner"
+    if one_column:
+        hot = hot.withColumn(ROWS, F.col(ROWS) * F.col(COLS)).withColumn(COLS, F.lit(1))
+    # The hot-key table holds at most max_hot_keys rows, so broadcasting it is safe.
     hot_b = F.broadcast(hot)
+    a = F.coalesce(F.col(ROWS), F.lit(1))
+    b = F.coalesce(F.col(COLS), F.lit(1))
     big_s = (big.join(hot_b, keys, "left")
-             .withColumn(SALT, F.when(F.col(BUCKETS).isNull(), F.lit(0))
-                         .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                           F.col(BUCKETS)).cast("int")))
-             .drop(BUCKETS))
+             .withColumn(ROW_SALT, F.pmod(_row_hash(big), a).cast("int"))
+             .withColumn(COL_SALT, F.explode(F.sequence(F.lit(0), b - 1)))
+             .drop(ROWS, COLS))
     small_s = (small.join(hot_b, keys, "left")
-               .withColumn(SALT, F.explode(F.sequence(F.lit(0),
-                                                      F.coalesce(F.col(BUCKETS), F.lit(1)) - 1)))
-               .drop(BUCKETS))
-    return big_s.join(small_s, keys + [SALT], how).drop(SALT)
+               .withColumn(COL_SALT, F.pmod(_row_hash(small), b).cast("int"))
+               .withColumn(ROW_SALT, F.explode(F.sequence(F.lit(0), a - 1)))
+               .drop(ROWS, COLS))
+    join_keys = keys + [ROW_SALT, COL_SALT]
+    if not one_column:
+        width = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        big_s = big_s.repartition(width, *join_keys)
+        small_s = small_s.repartition(width, *join_keys)
+    return big_s.join(small_s, join_keys, how).drop(ROW_SALT, COL_SALT)
+
+
+def hot_keys_from_counts(spark: SparkSession, counts: DataFrame, keys: list[str], rows_col: str,
+                         split_rows: int | None = None,
+                         max_hot_keys: int | None = None) -> DataFrame | None:
+    """Hot-key table from known per-key row counts of the large side.
+
+    For joins whose small side holds each key once (a per-key verdict or
+    lookup), the work per key is its large-side row count, which callers
+    often have already.
+    """
+    split_rows = split_rows or _conf_int(spark, SPLIT_ROWS_CONF, DEFAULT_SPLIT_ROWS)
+    max_hot_keys = max_hot_keys or _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
+    rows = (counts.where(F.col(rows_col) > split_rows).orderBy(F.col(rows_col).desc())
+            .limit(max_hot_keys).collect())
+    if not rows:
+        return None
+    key_fields = [counts.schema[k] for k in keys]
+    schema = T.StructType(key_fields + [T.StructField(ROWS, T.IntegerType(), False),
+                                        T.StructField(COLS, T.IntegerType(), False)])
+    data = [tuple(r[k] for k in keys) + grid_for(r[rows_col], 1, split_rows) for r in rows]
+    return spark.createDataFrame(data, schema)

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kennel.functions.parsing import is_blank, strip_line_end
-from kennel.operators.skew import salted_join
-from kennel.sources.drops import (ACTIVITY_FEED, HEALTH_FEED, REGISTRY_FEED, FeedSpec,
-                                  by_feed, data_lines, drop_rows, file_headers, gate_value,
+from kennel.operators.skew import hot_keys_from_counts, salted_join
+from kennel.sources.drops import (ACTIVITY_FEED, HEALTH_FEED, REGISTRY_FEED, by_feed, data_lines, drop_rows, file_headers, gate_value,
                                   line_problem, with_values)
 
 
@@ -123,13 +122,21 @@ def rejected_files(gates: DataFrame) -> DataFrame:
     return gates.where(~F.col("passed")).select("drop_file", "feed", "violations")
 
 
-def passed_drop_rows(lines: DataFrame, spec: FeedSpec, gates: DataFrame) -> DataFrame:
-    """Typed rows of ``spec`` files that passed their gate.
+def file_gate_counts(parsed: DataFrame) -> DataFrame:
+    """Per file with data rows: (drop_file, feed, rows, violations)."""
+    return parsed.groupBy("drop_file", "feed").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("gate_null")).cast("long").alias("violations"))
 
-    The failed-file list is anti-joined with hot files salted, so one huge
-    file does not land in a single task.
+
+def lines_of_passed_files(parsed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Parsed lines of files without gate violations.
+
+    Failed files are anti-joined; files holding more than the per-task
+    budget of lines are salted, using the per-file counts already at hand.
     """
-    rows = drop_rows(lines, spec)
-    failed = rejected_files(gates).where(F.col("feed") == spec.name).select("drop_file")
-    return salted_join(rows, failed, "drop_file", "left_anti")
+    spark = parsed.sparkSession
+    failed = counts.where(F.col("violations") > 0).select("drop_file")
+    hot = hot_keys_from_counts(spark, counts, ["drop_file"], "rows")
+    return salted_join(parsed, failed, "drop_file", "left_anti", hot=hot)
 

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from kennel.operators.quality import enforce_gates
 from kennel.plans import report as R
 from kennel.plans.consolidate import consolidate, consolidate_log, entry_facts, unified_log
-from kennel.plans.drops import drop_gate_results, passed_drop_rows, rejected_files
+from kennel.plans.drops import file_gate_counts, lines_of_passed_files
 from kennel.session import fresh_path
 from kennel.schemas import CONSOLIDATED_SCHEMA, GATE_COLUMNS, REGISTRY_COLUMNS
 from kennel.sources.csv_files import read_csv_lossless, write_csv, write_csv_lossless
-from kennel.sources.drops import ACTIVITY_FEED, HEALTH_FEED, REGISTRY_FEED
+from kennel.sources.drops import (ACTIVITY_FEED, HEALTH_FEED, REGISTRY_FEED, parsed_drop_lines,
+                                  rows_from_values)
 from kennel.sources.tables import PetInputs
 
 # Number of CSV part files the nightly export is spread over. Large exports
@@ -152,19 +153,24 @@ def nightly_day_report(inputs: PetInputs, run_date: dt.date, out_base: str) -> D
 
 
 def drop_files_report_job(lines: DataFrame, registry: DataFrame, out_root: str,
-                          export_files: int | None = EXPORT_FILES) -> DataFrame:
+                          export_files: int | None = None) -> DataFrame:
     """Consolidated table built from drop files that pass their gate.
 
     Registry = the registry table plus rows of passed registry files; logs =
-    rows of passed activity and health files. Writes the rejected-file list,
-    the detail, a headed CSV export and the report datasets.
+    rows of passed activity and health files. The lines are split once and
+    checkpointed; the per-file gate counts decide which files pass. Writes
+    the rejected-file list, the detail, a headed CSV export and the report
+    datasets.
     """
     paths = ReportPaths(out_root)
-    gates = drop_gate_results(lines).checkpoint()
-    rejected_files(gates).write.mode("overwrite").parquet(paths.rejected)
-    activities = passed_drop_rows(lines, ACTIVITY_FEED, gates).drop("drop_file", "line_no")
-    health = passed_drop_rows(lines, HEALTH_FEED, gates).drop("drop_file", "line_no")
-    new_registry = passed_drop_rows(lines, REGISTRY_FEED, gates).select(*REGISTRY_COLUMNS)
+    parsed = parsed_drop_lines(lines).checkpoint()
+    counts = file_gate_counts(parsed).checkpoint()
+    (counts.where(F.col("violations") > 0).select("drop_file", "feed", "violations")
+     .write.mode("overwrite").parquet(paths.rejected))
+    passed = lines_of_passed_files(parsed, counts)
+    activities = rows_from_values(passed, ACTIVITY_FEED).drop("drop_file", "line_no")
+    health = rows_from_values(passed, HEALTH_FEED).drop("drop_file", "line_no")
+    new_registry = rows_from_values(passed, REGISTRY_FEED).select(*REGISTRY_COLUMNS)
     inputs = PetInputs(activities, health, registry.select(*REGISTRY_COLUMNS)
                        .unionByName(new_registry))
     detail = write_detail(consolidate_log(unified_log(inputs), inputs.registry), paths.detail)

@@ -119,11 +119,28 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return with_values(lines.where((F.col("line_no") > 1) & ~is_blank(text)))
 
 
+def rows_from_values(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Typed ``spec`` rows (drop_file, line_no, declared columns) from lines
+    that already carry their unquoted ``values``."""
+    values = typed_values(F.col("values"), spec)
+    return (parsed.where(F.col("feed") == spec.name)
+            .select("drop_file", "line_no", *[v.alias(k) for k, v in values.items()]))
+
+
 def drop_rows(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Typed rows of every ``spec`` file: (drop_file, line_no, declared columns)."""
-    rows = data_lines(lines.where(F.col("feed") == spec.name))
-    values = typed_values(F.col("values"), spec)
-    return rows.select("drop_file", "line_no", *[v.alias(k) for k, v in values.items()])
+    return rows_from_values(data_lines(lines.where(F.col("feed") == spec.name)), spec)
+
+
+def parsed_drop_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of all feeds with unquoted ``values`` and ``gate_null``.
+
+    This is the one place the text is split; jobs that read the lines more
+    than once materialise it.
+    """
+    rows = data_lines(lines)
+    gate_null = by_feed(F.col("feed"), lambda s: gate_value(F.col("values"), s).isNull())
+    return rows.select("drop_file", "line_no", "feed", "values", gate_null.alias("gate_null"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
