@@ -17,7 +17,9 @@ from kennel.plans import audits as A
 from kennel.plans import consolidate as C
 from kennel.plans import report as R
 from kennel.plans import drops as D
+from kennel.plans import estimates as X
 from kennel.plans import jobs as J
+from kennel.plans import model as M
 from kennel.plans import usage as U
 from kennel.session import fresh_path
 from kennel.sources.tables import read_feed_lines, read_inputs, read_registry
@@ -253,3 +255,30 @@ def report_bundle(spark: SparkSession, root: str) -> DataFrame:
 def nightly_day_report(spark: SparkSession, root: str) -> DataFrame:
     return J.nightly_day_report(read_inputs(spark, root), DEFAULT_RUN_DATE,
                                 fresh_path(spark, "day-report"))
+
+
+# Estimates and graph ----------------------------------------------------------
+
+def approx_summary_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_summary_kpis(read_inputs(spark, root))
+
+
+def approx_monthly_active_pets(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_monthly_active_pets(read_inputs(spark, root))
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_duration_quantiles(read_inputs(spark, root))
+
+
+def hot_pet_detection(spark: SparkSession, root: str) -> DataFrame:
+    return X.hot_pet_detection(read_inputs(spark, root).activities)
+
+
+def household_components(spark: SparkSession, root: str) -> DataFrame:
+    return U.household_components(read_registry(spark, root))
+
+
+def pet_type_from_activity(spark: SparkSession, root: str) -> DataFrame:
+    inputs = read_inputs(spark, root)
+    return M.pet_type_from_activity(inputs.activities, inputs.registry)

@@ -210,3 +210,19 @@ def duration_stats_by_activity(inputs: PetInputs) -> DataFrame:
         (F.col("rows") - F.col("missing") - F.col("numeric")).alias("unreadable"),
         "min_minutes", "max_minutes", "mean_minutes")
 
+
+
+def input_overview(inputs: PetInputs) -> DataFrame:
+    """Per input: rows read, its gate column and that column's NULL count."""
+    parts = []
+    for df, table in ((inputs.activities, "pet_activities"), (inputs.health, "pet_health"),
+                      (inputs.registry, "users")):
+        column = GATE_COLUMNS[table]
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"),
+                            F.count_if(F.col(column).isNull()).alias("violations"))
+                     .select(F.lit(table).alias("table_name"), "rows", F.lit(column)
+                             .alias("gate_column"), F.col("violations").cast("long")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -23,9 +23,13 @@ def reference_sql(name: str) -> str:
     A statement with its own WITH clause continues the shared one.
     """
     body = _read(name).lstrip()
-    if body[:4].upper() == "WITH":
+    prefix = _read(PREFIX).rstrip()
+    if body.startswith("WITH RECURSIVE"):
+        body = "," + body[len("WITH RECURSIVE"):]
+        prefix = prefix.replace("WITH unified AS", "WITH RECURSIVE unified AS", 1)
+    elif body[:4].upper() == "WITH":
         body = "," + body[4:]
-    return _read(PREFIX).rstrip() + "\n" + body
+    return prefix + "\n" + body
 
 
 def reference_sql_names() -> list[str]:

@@ -308,3 +308,21 @@ def health_visits_by_month_and_type(inputs: PetInputs) -> DataFrame:
                         registry_by=["pet_type"])
     return facts.groupBy("year_month", "pet_type").agg(
         F.sum("entries").cast("long").alias("visits"), F.count_distinct("pet_id").alias("pets"))
+
+
+def household_components(registry: DataFrame) -> DataFrame:
+    """Owners grouped into households: linked, directly or through others, by
+    sharing a registered pet. household_id is the smallest owner id."""
+    from kennel.operators.graph import bipartite_components
+    rows = registry.where(F.col("owner_id").isNotNull())
+    edges = rows.where(F.col("pet_id").isNotNull()).select("owner_id", "pet_id")
+    owners = rows.select("owner_id").distinct()
+    labels = bipartite_components(edges, "owner_id", "pet_id")
+    households = (owners.join(labels, "owner_id", "left")
+                  .select("owner_id", F.coalesce("label", "owner_id").alias("household_id")))
+    sizes = households.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_owners"))
+    pets = (edges.join(households, "owner_id").groupBy("household_id")
+            .agg(F.count_distinct("pet_id").alias("household_pets")))
+    return (households.join(sizes, "household_id").join(pets, "household_id", "left")
+            .select("owner_id", "household_id", "household_owners",
+                    F.coalesce("household_pets", F.lit(0)).cast("long").alias("household_pets")))
