@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kennel.plans import audits as A
 from kennel.plans import consolidate as C
 from kennel.plans import report as R
+from kennel.plans import steps as P
 from kennel.plans import drops as D
 from kennel.plans import estimates as X
 from kennel.plans import jobs as J
@@ -282,3 +283,121 @@ def household_components(spark: SparkSession, root: str) -> DataFrame:
 def pet_type_from_activity(spark: SparkSession, root: str) -> DataFrame:
     inputs = read_inputs(spark, root)
     return M.pet_type_from_activity(inputs.activities, inputs.registry)
+
+
+# Individual steps of the nightly job -------------------------------------------
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    return P.project_columns(read_inputs(spark, root))
+
+
+def rename_columns(spark: SparkSession, root: str) -> DataFrame:
+    return P.rename_columns(read_inputs(spark, root))
+
+
+def derive_columns(spark: SparkSession, root: str) -> DataFrame:
+    return P.derive_columns(read_inputs(spark, root))
+
+
+def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
+    return P.filter_is_null(read_inputs(spark, root))
+
+
+def predicate_equals(spark: SparkSession, root: str) -> DataFrame:
+    return P.predicate_equals(read_inputs(spark, root))
+
+
+def case_when(spark: SparkSession, root: str) -> DataFrame:
+    return P.case_when(read_inputs(spark, root))
+
+
+def default_label(spark: SparkSession, root: str) -> DataFrame:
+    return P.default_label_step(read_inputs(spark, root))
+
+
+def canonical_labels(spark: SparkSession, root: str) -> DataFrame:
+    return P.canonical_labels(read_inputs(spark, root))
+
+
+def sentinel_to_null(spark: SparkSession, root: str) -> DataFrame:
+    return P.sentinel_to_null_step(read_inputs(spark, root))
+
+
+def conditional_override(spark: SparkSession, root: str) -> DataFrame:
+    return P.conditional_override_step(read_inputs(spark, root))
+
+
+def fill_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return P.fill_nulls(read_inputs(spark, root))
+
+
+def gate_activity_date(spark: SparkSession, root: str) -> DataFrame:
+    return P.gate(read_inputs(spark, root), "pet_activities")
+
+
+def gate_health_pet_id(spark: SparkSession, root: str) -> DataFrame:
+    return P.gate(read_inputs(spark, root), "pet_health")
+
+
+def gate_user_pet_id(spark: SparkSession, root: str) -> DataFrame:
+    return P.gate(read_inputs(spark, root), "users")
+
+
+def left_join_registry(spark: SparkSession, root: str) -> DataFrame:
+    return P.left_join_registry(read_inputs(spark, root))
+
+
+def count_rows(spark: SparkSession, root: str) -> DataFrame:
+    return P.count_rows(read_inputs(spark, root))
+
+
+def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    return P.distinct_rows(read_inputs(spark, root))
+
+
+def group_count(spark: SparkSession, root: str) -> DataFrame:
+    return P.group_count_step(read_inputs(spark, root))
+
+
+def owner_count(spark: SparkSession, root: str) -> DataFrame:
+    return P.owner_count(read_inputs(spark, root))
+
+
+def pet_count(spark: SparkSession, root: str) -> DataFrame:
+    return P.pet_count(read_inputs(spark, root))
+
+
+def sort_ascending(spark: SparkSession, root: str) -> DataFrame:
+    return P.sort_ascending(read_inputs(spark, root))
+
+
+def union_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return P.union_by_name(read_inputs(spark, root))
+
+
+def date_month(spark: SparkSession, root: str) -> DataFrame:
+    return P.date_month(read_inputs(spark, root))
+
+
+def date_year(spark: SparkSession, root: str) -> DataFrame:
+    return P.date_year(read_inputs(spark, root))
+
+
+def string_lpad(spark: SparkSession, root: str) -> DataFrame:
+    return P.string_lpad(read_inputs(spark, root))
+
+
+def string_concat(spark: SparkSession, root: str) -> DataFrame:
+    return P.string_concat(read_inputs(spark, root))
+
+
+def cast_string(spark: SparkSession, root: str) -> DataFrame:
+    return P.cast_string(read_inputs(spark, root))
+
+
+def year_month_bucket(spark: SparkSession, root: str) -> DataFrame:
+    return P.year_month_bucket(read_inputs(spark, root))
+
+
+def repartition_output(spark: SparkSession, root: str) -> DataFrame:
+    return P.repartition_output(C.consolidate(read_inputs(spark, root)))

@@ -177,3 +177,19 @@ def drop_files_report_job(lines: DataFrame, registry: DataFrame, out_root: str,
     write_csv(detail, paths.export, export_files)
     publish_report(detail, paths)
     return detail
+
+
+def ingest_validated(spark, root_uri: str, filenames: dict[str, str] | None = None) -> DataFrame:
+    """Read the three CSV inputs under a storage root, gate them, consolidate."""
+    from kennel.sources.csv_files import read_inputs_from_uri
+    inputs = read_inputs_from_uri(spark, root_uri, filenames)
+    gate_inputs(inputs)
+    return consolidate(inputs)
+
+
+def nightly_batch_from_files(spark, root_uri: str, out_root: str,
+                             filenames: dict[str, str] | None = None) -> DataFrame:
+    """The nightly job on CSV inputs under a storage root: read, gate,
+    consolidate once, export and publish; returns the detail rows."""
+    from kennel.sources.csv_files import read_inputs_from_uri
+    return pet_report_batch_job(read_inputs_from_uri(spark, root_uri, filenames), out_root)
