@@ -19,7 +19,8 @@ than ``sqrt(split_rows)`` times on the small side, so the usual case only
 repeats the few small-side rows of the hot key.
 
 For inner joins with hot keys both salted sides are hash-partitioned on
-(key, salts) to the session's shuffle width. The join reuses that
+(key, salts) to the session's shuffle width, or twice the number of hot
+buckets if that is larger. The join reuses that
 partitioning, and adaptive execution does not merge user-numbered
 partitions, so buckets whose inputs are small in bytes but whose output is
 large are not coalesced back into one task.
@@ -91,6 +92,14 @@ def hot_keys(big: DataFrame, small: DataFrame, keys: list[str], split_rows: int
     return spark.createDataFrame(data, schema)
 
 
+def join_width(spark: SparkSession, hot: DataFrame) -> int:
+    """Partitions for a salted inner join: the shuffle width, or twice the
+    number of hot buckets when larger, so hashed buckets rarely share a task.
+    The hot table is a small local table, so summing it is cheap."""
+    buckets = hot.agg(F.sum(F.col(ROWS) * F.col(COLS))).collect()[0][0] or 0
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * int(buckets))
+
+
 def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
@@ -128,7 +137,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: str | list[str],
                .drop(ROWS, COLS))
     join_keys = keys + [ROW_SALT, COL_SALT]
     if not one_column:
-        width = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        width = join_width(big.sparkSession, hot)
         big_s = big_s.repartition(width, *join_keys)
         small_s = small_s.repartition(width, *join_keys)
     return big_s.join(small_s, join_keys, how).drop(ROW_SALT, COL_SALT)
