@@ -136,7 +136,11 @@ def pet_count(inputs: PetInputs) -> DataFrame:
 def sort_ascending(inputs: PetInputs) -> DataFrame:
     """The consolidated table ordered by month key, NULL first (a range-
     partitioned distributed sort)."""
-    return consolidate(inputs).orderBy(F.col("year_month").asc_nulls_first(), "pet_id", "date")
+    table = consolidate(inputs)
+    # Month key first; the remaining columns make the order total.
+    rest = [c for c in table.columns if c != "year_month"]
+    return table.orderBy(F.col("year_month").asc_nulls_first(),
+                         *[F.col(c).asc_nulls_first() for c in rest])
 
 
 def union_by_name(inputs: PetInputs) -> DataFrame:

@@ -6,7 +6,7 @@ from kennel import entrypoints as E
 from kennel.plans.reference_sql import reference_sql, reference_sql_names
 from oracle import diff_summary, duck_rows, same_rows
 
-ORDERED = {"entries_by_month", "monthly_active_pets", "cumulative_monthly_entries"}
+ORDERED = {"entries_by_month", "monthly_active_pets", "cumulative_monthly_entries", "sort_ascending"}
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
