@@ -85,3 +85,34 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+# Target bytes per task for scans and shuffles at scale.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int,
+                   target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores``.
+
+    Shuffle width is input size over the per-task target, rounded up to a
+    multiple of the cores so waves are full; adaptive execution then merges
+    small partitions and splits skewed ones. The salted-join budget
+    (``kennel.skew.splitRows``) stays at its default of 2M output rows per
+    bucket.
+    """
+    width = max(total_cores, -(-input_bytes // target_bytes))
+    width = -(-width // total_cores) * total_cores
+    return {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, total_cores: int) -> None:
+    """Set ``scale_settings`` on a running session (all are runtime SQL settings)."""
+    for key, value in scale_settings(input_bytes, total_cores).items():
+        spark.conf.set(key, value)

@@ -41,3 +41,11 @@ def test_empty_registry_gives_no_rows_and_zero_figures(spark):
     got = {r.metric: r.value for r in R.summary_kpis(inputs).collect()}
     assert got == {"number_of_owners": 0, "number_of_pets": 0}
     assert R.entries_by_month(inputs).count() == 0
+
+
+def test_scale_settings_fill_waves():
+    from kennel.session import scale_settings
+    s = scale_settings(100 * 2 ** 40, 8000)
+    width = int(s["spark.sql.shuffle.partitions"])
+    assert width % 8000 == 0 and width * 256 * 2 ** 20 >= 100 * 2 ** 40
+    assert scale_settings(10, 8)["spark.sql.shuffle.partitions"] == "8"
