@@ -15,7 +15,8 @@ query stored under ``out``.
 * ``run_event_dedup``: one row per distinct log entry with the night it first
   arrived and its number of copies; a stateful aggregate in update mode.
 * ``run_daily_cutoff``: per day and source, rows that arrived within seven
-  nights of the day and rows that came later; late rows are stored apart.
+  nights of the day and rows that came later; late rows are stored apart and
+  each day's final on-time count is published once its cutoff has passed.
 * ``run_late_days``: per arrival night, the earlier days that received late
   rows and so need their day report rerun.
 
@@ -177,8 +178,12 @@ def run_daily_cutoff(spark: SparkSession, activities: str, health: str, checkpoi
     """Per (day, source): rows within ``cutoff_nights`` of the day, and later ones.
 
     A row is on time when its day is known and it arrived at most
-    ``cutoff_nights`` nights after it. On-time counts are stored per
-    micro-batch; later rows are stored apart, never added to the day.
+    ``cutoff_nights`` nights after it. Each micro-batch stores its on-time
+    counts per day and its late rows apart (never added to a day). Nights
+    arrive in order, so once a night later than day + ``cutoff_nights`` has
+    arrived the day can get no more on-time rows: the batch that first sees
+    such a night also publishes that day's final on-time count under
+    ``closed/``.
     """
     log = _log_streams(spark, activities, health, max_files).where(F.col("date").isNotNull())
     on_time = F.datediff(F.col("drop_date"), F.col("date")) <= cutoff_nights
@@ -189,10 +194,45 @@ def run_daily_cutoff(spark: SparkSession, activities: str, health: str, checkpoi
                     .groupBy("date", "source").agg(F.count(F.lit(1)).alias("rows")),
                     f"{out}/on_time", batch_id)
         write_batch(marked.where(~F.col("on_time")).drop("on_time"), f"{out}/late_rows", batch_id)
+        _close_days(spark, batch, out, batch_id, cutoff_nights)
 
     run_available(log.writeStream.foreachBatch(handle), checkpoint, "daily_cutoff")
 
 
+NIGHTS_SCHEMA = T.StructType([T.StructField("last_night", T.DateType())])
+ON_TIME_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
+                               T.StructField("source", T.StringType()),
+                               T.StructField("rows", T.LongType())])
+
+
+def _close_days(spark: SparkSession, batch: DataFrame, out: str, batch_id: int,
+                cutoff_nights: int) -> None:
+    """Publish the days whose cutoff passed with this batch's nights."""
+    before = (read_batches(spark, f"{out}/nights", NIGHTS_SCHEMA)
+              .where(F.col("batch_id") < batch_id).agg(F.max("last_night")).collect()[0][0])
+    now = batch.agg(F.max("drop_date")).collect()[0][0]
+    latest = max(d for d in (before, now) if d is not None) if (before or now) else None
+    write_batch(spark.createDataFrame([(latest,)], NIGHTS_SCHEMA), f"{out}/nights", batch_id)
+    if latest is None or latest == before:
+        return
+    closes = F.date_add(F.col("date"), cutoff_nights)
+    newly = closes < F.lit(latest)
+    if before is not None:
+        newly = newly & (closes >= F.lit(before))
+    parts = read_batches(spark, f"{out}/on_time", ON_TIME_SCHEMA).where(
+        F.col("batch_id") <= batch_id)
+    closed = (parts.where(newly).groupBy("date", "source")
+              .agg(F.sum("rows").cast("long").alias("on_time")))
+    write_batch(closed, f"{out}/closed", batch_id)
+
+
+def read_closed_days(spark: SparkSession, out: str) -> DataFrame:
+    """Days published as closed, with their final on-time counts."""
+    return read_batches(spark, f"{out}/closed", T.StructType([
+        T.StructField("date", T.DateType()), T.StructField("source", T.StringType()),
+        T.StructField("on_time", T.LongType())])).drop("batch_id")
+
+
 def read_daily_cutoff(spark: SparkSession, out: str) -> DataFrame:
     counts = read_batches(spark, f"{out}/on_time", T.StructType([
         T.StructField("date", T.DateType()), T.StructField("source", T.StringType()),

@@ -111,6 +111,9 @@ def test_log_streams_equal_batch(spark, scratch):
     assert cut[(d(2023, 1, 1), "activity")] == (2, 1)
     assert cut[(d(2022, 12, 1), "activity")] == (0, 1)
     assert cut[(d(2023, 1, 10), "health")] == (1, 0)
+    closed = {(r.date, r.source): r.on_time for r in S.read_closed_days(spark, out["cut"]).collect()}
+    # The second night (2023-01-12) closes days before 2023-01-05; 2023-01-10 stays open.
+    assert closed == {(d(2023, 1, 1), "activity"): 2}
     late = {(r.drop_date, r.date): r.rows for r in S.read_late_days(spark, out["late"]).collect()}
     assert late == {(d(2023, 1, 2), d(2022, 12, 1)): 1, (d(2023, 1, 12), d(2023, 1, 1)): 1,
                     (d(2023, 1, 12), d(2023, 1, 10)): 1}
