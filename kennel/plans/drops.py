@@ -28,14 +28,17 @@ def _with_line_flags(lines: DataFrame) -> DataFrame:
 
 
 def activity_drop_rows(lines: DataFrame) -> DataFrame:
+    """Every activity drop file's data lines as typed activity rows."""
     return drop_rows(lines, ACTIVITY_FEED)
 
 
 def health_drop_rows(lines: DataFrame) -> DataFrame:
+    """Every health drop file's data lines as typed health-visit rows."""
     return drop_rows(lines, HEALTH_FEED)
 
 
 def registry_drop_rows(lines: DataFrame) -> DataFrame:
+    """Every registry drop file's data lines as typed registry rows."""
     return drop_rows(lines, REGISTRY_FEED)
 
 
