@@ -101,10 +101,13 @@ def entry_facts(inputs: PetInputs, log_by: Iterable[str | Column] = (),
     Returns one row per registry row and group of its pet's cleaned entries,
     with columns ``pet_id``, the ``log_by`` groups, the ``registry_by``
     columns, ``entries`` (the number of consolidated rows represented) and any
-    extra ``measures`` (aggregates over the group's log rows, for example a
-    sum of minutes). Summing ``entries`` over any grouping gives the
-    consolidated row count of that grouping. With ``include_padding``, padding
-    rows are added with NULL log groups and ``entries`` 1 each.
+    extra ``measures`` (additive aggregates over the group's log rows, such
+    as counts or a sum of minutes; like ``entries`` they are multiplied by
+    the number of registry rows of the pet with those registry values).
+    Summing ``entries`` over any grouping gives the consolidated row count of
+    that grouping. With ``include_padding``, padding rows are added with NULL
+    log groups and ``entries`` equal to the number of registry rows they
+    stand for.
 
     With ``per_registry_row=False`` the log groups are only restricted to
     registered pets (a semi join), so each log row counts once however often
@@ -123,21 +126,27 @@ def entry_facts(inputs: PetInputs, log_by: Iterable[str | Column] = (),
             raise ValueError("registry columns and padding need per_registry_row=True")
         registered = inputs.registry.select("pet_id").where(F.col("pet_id").isNotNull()).distinct()
         return per_pet.join(registered, "pet_id", "left_semi")
-    registry = inputs.registry.select("pet_id", *registry_by)
-    # After pre-aggregation a pet contributes at most one row per group, so
-    # this join carries no per-entry skew.
+    registry_by = list(registry_by)
+    # Both sides are pre-aggregated: a pet contributes one row per log group
+    # and one row per distinct registry combination (with its multiplicity),
+    # so neither a pet with many entries nor one listed many times makes the
+    # join carry per-row work.
+    registry = (inputs.registry.where(F.col("pet_id").isNotNull())
+                .groupBy("pet_id", *registry_by).agg(F.count(F.lit(1)).alias("_listed")))
     facts = per_pet.join(registry, "pet_id")
+    scaled = {n: F.col(n) * F.col("_listed") for n in ["entries", *measures]}
+    facts = facts.withColumns(scaled).drop("_listed")
     if include_padding:
         group_names = [c for c in per_pet.columns if c not in ("pet_id", "entries", *measures)]
         pets_with_entries = per_pet.select("pet_id").distinct()
-        padding = (inputs.registry.where(F.col("pet_id").isNotNull())
-                   .join(pets_with_entries, "pet_id", "left_anti")
-                   .unionByName(inputs.registry.where(F.col("pet_id").isNull()))
-                   .select("pet_id", *registry_by))
+        padding = (registry.join(pets_with_entries, "pet_id", "left_anti")
+                   .unionByName(inputs.registry.where(F.col("pet_id").isNull())
+                                .groupBy("pet_id", *registry_by)
+                                .agg(F.count(F.lit(1)).alias("_listed")))
+                   .withColumnRenamed("_listed", "entries"))
         for name in group_names:
             padding = padding.withColumn(name, F.lit(None).cast(per_pet.schema[name].dataType))
         for name in measures:
             padding = padding.withColumn(name, F.lit(None).cast(per_pet.schema[name].dataType))
-        padding = padding.withColumn("entries", F.lit(1).cast("long"))
         facts = facts.unionByName(padding)
     return facts
