@@ -23,7 +23,8 @@ from kennel.plans import jobs as J
 from kennel.plans import model as M
 from kennel.plans import usage as U
 from kennel.session import fresh_path
-from kennel.sources.tables import read_feed_lines, read_inputs, read_registry
+from kennel.sources.tables import (read_activities, read_feed_lines, read_health, read_inputs,
+                                   read_registry)
 
 # Day reported by the one-day report when no day is given: the last day of
 # the service period.
@@ -186,6 +187,14 @@ def pet_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return U.pet_activity_profile(read_inputs(spark, root))
 
 
+def activity_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return U.activity_streaks(read_activities(spark, root))
+
+
+def health_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return U.health_visit_gaps(read_health(spark, root))
+
+
 def health_issue_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return U.health_issue_breakdown(read_inputs(spark, root))
 

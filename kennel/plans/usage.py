@@ -326,3 +326,44 @@ def household_components(registry: DataFrame) -> DataFrame:
     return (households.join(sizes, "household_id").join(pets, "household_id", "left")
             .select("owner_id", "household_id", "household_owners",
                     F.coalesce("household_pets", F.lit(0)).cast("long").alias("household_pets")))
+
+
+def activity_streaks(activities: DataFrame) -> DataFrame:
+    """Per pet: distinct active days and its longest run of consecutive days.
+
+    Raw activity rows with a pet and a date count, whatever their label. The
+    log is first reduced to distinct (pet, day) with a map-side partial
+    aggregate, so a pet's window holds at most its number of calendar days
+    however many rows it logs. Within a run a day minus its rank among the
+    pet's days is constant, so runs are a grouping on that value; the longest
+    run wins, the earliest one on ties.
+    """
+    days = (activities.where(F.col("pet_id").isNotNull() & F.col("date").isNotNull())
+            .select("pet_id", "date").distinct())
+    rank = F.row_number().over(Window.partitionBy("pet_id").orderBy("date"))
+    runs = (days.withColumn("run", F.date_sub("date", rank))
+            .groupBy("pet_id", "run")
+            .agg(F.count(F.lit(1)).alias("length"), F.min("date").alias("start")))
+    best = F.max(F.struct(F.col("length"), (-F.unix_date("start")).alias("order"),
+                          F.col("start")))
+    return (runs.groupBy("pet_id")
+            .agg(F.sum("length").cast("long").alias("active_days"), best.alias("best"))
+            .select("pet_id", "active_days",
+                    F.col("best.length").cast("int").alias("longest_streak"),
+                    F.col("best.start").alias("streak_start")))
+
+
+def health_visit_gaps(health: DataFrame) -> DataFrame:
+    """Per pet and visit day: visits that day and days since its previous visit day.
+
+    Raw visits with a date count, repeats included. Visits are counted per
+    (pet, day) with a partial aggregate before the per-pet window, which then
+    spans at most one row per calendar day of a pet. Rows without a pet form
+    one group, as a partition on a NULL key does.
+    """
+    days = (health.where(F.col("visit_date").isNotNull())
+            .groupBy("pet_id", "visit_date").agg(F.count(F.lit(1)).alias("visits")))
+    prev = F.lag("visit_date").over(Window.partitionBy("pet_id").orderBy("visit_date"))
+    return (days.withColumn("prev_visit_date", prev)
+            .select("pet_id", "visit_date", "visits", "prev_visit_date",
+                    F.datediff("visit_date", "prev_visit_date").cast("int").alias("gap_days")))
