@@ -195,6 +195,14 @@ def health_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
     return U.health_visit_gaps(read_health(spark, root))
 
 
+def health_followup_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return U.health_followup_intervals(read_health(spark, root))
+
+
+def owner_activity_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return U.owner_activity_heatmap(read_inputs(spark, root))
+
+
 def health_issue_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return U.health_issue_breakdown(read_inputs(spark, root))
 

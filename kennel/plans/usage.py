@@ -367,3 +367,34 @@ def health_visit_gaps(health: DataFrame) -> DataFrame:
     return (days.withColumn("prev_visit_date", prev)
             .select("pet_id", "visit_date", "visits", "prev_visit_date",
                     F.datediff("visit_date", "prev_visit_date").cast("int").alias("gap_days")))
+
+
+def health_followup_intervals(health: DataFrame) -> DataFrame:
+    """Per pet, issue and visit day: visits that day and days until the next visit for that issue.
+
+    Measures follow-up care: how long after a visit for an issue the pet is
+    seen again for the same issue. Visits need a pet and a date; a NULL issue
+    is its own group. Visits are counted per (pet, issue, day) with a partial
+    aggregate before the window, so a window spans at most one row per
+    calendar day of a pet's issue however many visits a pet logs.
+    """
+    days = (health.where(F.col("pet_id").isNotNull() & F.col("visit_date").isNotNull())
+            .groupBy("pet_id", "issue", "visit_date").agg(F.count(F.lit(1)).alias("visits")))
+    nxt = F.lead("visit_date").over(Window.partitionBy("pet_id", "issue").orderBy("visit_date"))
+    return (days.withColumn("next_visit_date", nxt)
+            .select("pet_id", "issue", "visit_date", "visits", "next_visit_date",
+                    F.datediff("next_visit_date", "visit_date").cast("int").alias("days_to_next")))
+
+
+def owner_activity_heatmap(inputs: PetInputs) -> DataFrame:
+    """Entries and distinct pets per (owner age band, month, weekday 1=Monday..7=Sunday).
+
+    The matrix behind a usage heat map: consolidated entries with a date,
+    counted per registry row like every consolidated figure.
+    """
+    weekday = (F.weekday("date") + 1).alias("weekday")
+    facts = entry_facts(inputs, log_by=["year_month", weekday], registry_by=["owner_age_group"])
+    return (facts.where(F.col("weekday").isNotNull())
+            .groupBy("owner_age_group", "year_month", "weekday")
+            .agg(F.sum("entries").cast("long").alias("entries"),
+                 F.count_distinct("pet_id").alias("pets")))
