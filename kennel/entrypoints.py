@@ -195,6 +195,10 @@ def health_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
     return U.health_visit_gaps(read_health(spark, root))
 
 
+def registry_type_normalisation(spark: SparkSession, root: str) -> DataFrame:
+    return A.registry_type_normalisation(read_registry(spark, root))
+
+
 def health_followup_intervals(spark: SparkSession, root: str) -> DataFrame:
     return U.health_followup_intervals(read_health(spark, root))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,3 +226,21 @@ def input_overview(inputs: PetInputs) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def registry_type_normalisation(registry: DataFrame) -> DataFrame:
+    """Each raw pet_type spelling with its folded form, rows, distinct pets and sibling spellings.
+
+    The report groups pet types exactly as written, so 'Cat' and 'Cat ' are
+    separate categories. This audit folds each spelling (blanks trimmed,
+    lower case) and counts how many raw spellings share that folded form,
+    so a user sees which categories would merge under case-insensitive
+    cleaning. A NULL type is its own row with a NULL folded form.
+    """
+    folded = F.lower(F.trim("pet_type"))
+    counts = (registry.groupBy("pet_type")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("pet_id").alias("pets"))
+              .withColumn("folded_type", folded))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("folded_type"))
+    return counts.select("pet_type", "folded_type", "rows", "pets",
+                         spellings.alias("spellings"))
