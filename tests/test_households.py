@@ -40,3 +40,9 @@ def test_chain_and_singletons(spark):
     assert got[5] == (1, 5, 4)
     assert got[9] == (9, 1, 2)
     assert got[8] == (8, 1, 0)
+
+
+def test_long_chain_is_one_household(spark):
+    rows = [(o, p, "a", "Dog") for o in range(300) for p in (1000 + o, 1001 + o)]
+    got = household_components(spark.createDataFrame(rows, REGISTRY_SCHEMA)).collect()
+    assert len(got) == 300 and {r.household_id for r in got} == {0}
