@@ -39,9 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPLIT_ROWS_CONF = "kennel.skew.splitRows"
-MAX_HOT_KEYS_CONF = "kennel.skew.maxHotKeys"
 DEFAULT_SPLIT_ROWS = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
 
 ROW_SALT = "_salt_a"
 COL_SALT = "_salt_b"
@@ -63,16 +61,25 @@ def grid_for(left_rows: int, right_rows: int, split_rows: int) -> tuple[int, int
     return a, b
 
 
-def hot_keys(big: DataFrame, small: DataFrame, keys: list[str], split_rows: int | None = None,
-             max_hot_keys: int | None = None) -> DataFrame | None:
-    """Keys whose join work exceeds ``split_rows``, with their bucket grid.
+def heavier_than_a_task(work: DataFrame, column: str, split_rows: int) -> list:
+    """The rows of ``work`` whose ``column`` exceeds ``split_rows`` and a shuffle partition's fair share.
+
+    Fewer rows than there are partitions can exceed that share, so the result
+    is small enough to collect and broadcast however large the input is.
+    """
+    width = int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = work.agg(F.sum(F.col(column).cast("double"))).first()[0] or 0
+    return work.where(F.col(column) > max(split_rows, total / width)).collect()
+
+
+def hot_keys(big: DataFrame, small: DataFrame, keys: list[str],
+             split_rows: int | None = None) -> DataFrame | None:
+    """Keys whose join work is more than one task should do, with their bucket grid.
 
-    Runs one job and collects at most ``max_hot_keys`` rows, heaviest first.
     Returns None when no key is hot.
     """
     spark = big.sparkSession
     split_rows = split_rows or _conf_int(spark, SPLIT_ROWS_CONF, DEFAULT_SPLIT_ROWS)
-    max_hot_keys = max_hot_keys or _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -81,8 +88,7 @@ def hot_keys(big: DataFrame, small: DataFrame, keys: list[str], split_rows: int
     work = (left.join(right, keys, "left")
             .withColumn("r", F.coalesce(F.col("r"), F.lit(0)))
             .withColumn("w", F.greatest(F.col("l"), F.col("l") * F.col("r"))))
-    rows = (work.where(F.col("w") > split_rows).orderBy(F.col("w").desc())
-            .limit(max_hot_keys).collect())
+    rows = heavier_than_a_task(work, "w", split_rows)
     if not rows:
         return None
     key_fields = [big.schema[k] for k in keys]
@@ -100,8 +106,13 @@ def join_width(spark: SparkSession, hot: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * int(buckets))
 
 
-def _row_hash(df: DataFrame) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+def _row_number_hash() -> F.Column:
+    """A hash of the row's place in its input, so that equal rows of a key are spread as well.
+
+    A repeated task must see its rows in the same order, as scans of files and
+    checkpoints give them.
+    """
+    return F.xxhash64(F.monotonically_increasing_id())
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: str | list[str],
@@ -123,16 +134,16 @@ def salted_join(big: DataFrame, small: DataFrame, keys: str | list[str],
     one_column = how != "inner"
     if one_column:
         hot = hot.withColumn(ROWS, F.col(ROWS) * F.col(COLS)).withColumn(COLS, F.lit(1))
-    # The hot-key table holds at most max_hot_keys rows, so broadcasting it is safe.
+    # There are fewer hot keys than shuffle partitions, so broadcasting them is safe.
     hot_b = F.broadcast(hot)
     a = F.coalesce(F.col(ROWS), F.lit(1))
     b = F.coalesce(F.col(COLS), F.lit(1))
     big_s = (big.join(hot_b, keys, "left")
-             .withColumn(ROW_SALT, F.pmod(_row_hash(big), a).cast("int"))
+             .withColumn(ROW_SALT, F.pmod(_row_number_hash(), a).cast("int"))
              .withColumn(COL_SALT, F.explode(F.sequence(F.lit(0), b - 1)))
              .drop(ROWS, COLS))
     small_s = (small.join(hot_b, keys, "left")
-               .withColumn(COL_SALT, F.pmod(_row_hash(small), b).cast("int"))
+               .withColumn(COL_SALT, F.pmod(_row_number_hash(), b).cast("int"))
                .withColumn(ROW_SALT, F.explode(F.sequence(F.lit(0), a - 1)))
                .drop(ROWS, COLS))
     join_keys = keys + [ROW_SALT, COL_SALT]
@@ -144,8 +155,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: str | list[str],
 
 
 def hot_keys_from_counts(spark: SparkSession, counts: DataFrame, keys: list[str], rows_col: str,
-                         split_rows: int | None = None,
-                         max_hot_keys: int | None = None) -> DataFrame | None:
+                         split_rows: int | None = None) -> DataFrame | None:
     """Hot-key table from known per-key row counts of the large side.
 
     For joins whose small side holds each key once (a per-key verdict or
@@ -153,9 +163,7 @@ def hot_keys_from_counts(spark: SparkSession, counts: DataFrame, keys: list[str]
     often have already.
     """
     split_rows = split_rows or _conf_int(spark, SPLIT_ROWS_CONF, DEFAULT_SPLIT_ROWS)
-    max_hot_keys = max_hot_keys or _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-    rows = (counts.where(F.col(rows_col) > split_rows).orderBy(F.col(rows_col).desc())
-            .limit(max_hot_keys).collect())
+    rows = heavier_than_a_task(counts, rows_col, split_rows)
     if not rows:
         return None
     key_fields = [counts.schema[k] for k in keys]

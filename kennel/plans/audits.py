@@ -128,7 +128,7 @@ def _column_scorecard(df: DataFrame, table: str) -> DataFrame:
         if isinstance(f.dataType, T.StringType):
             aggs += [F.count_if(c == "").alias(f"{f.name}__empty"),
                      F.count_if(c == DURATION_SENTINEL).alias(f"{f.name}__dash"),
-                     F.count_if(c.rlike(r"^\s|\s$")).alias(f"{f.name}__blank_padded")]
+                     F.count_if(c.rlike(r"(?U)^\s|\s$")).alias(f"{f.name}__blank_padded")]
     wide = df.agg(*aggs)
     parts = []
     for f in df.schema.fields:

@@ -102,7 +102,7 @@ def header_check(lines: DataFrame) -> DataFrame:
 
 def drop_night(drop_file: F.Column) -> F.Column:
     """The drop night: the date directory after 'incoming/' in the file path."""
-    return F.to_date(F.regexp_extract(drop_file, r"incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))
+    return F.try_to_date(F.regexp_extract(drop_file, r"incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))
 
 
 def drop_file_inventory(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from kennel.plans.consolidate import consolidate, consolidate_log, entry_facts,
 from kennel.plans.drops import file_gate_counts, lines_of_passed_files
 from kennel.session import fresh_path
 from kennel.schemas import CONSOLIDATED_SCHEMA, GATE_COLUMNS, REGISTRY_COLUMNS
-from kennel.sources.csv_files import read_csv_lossless, write_csv, write_csv_lossless
+from kennel.sources.csv_files import read_csv_lossless, read_csv_typed, write_csv, write_csv_lossless
 from kennel.sources.drops import (ACTIVITY_FEED, HEALTH_FEED, REGISTRY_FEED, parsed_drop_lines,
                                   rows_from_values)
 from kennel.sources.tables import PetInputs
@@ -108,7 +108,7 @@ def consolidated_csv_export(inputs: PetInputs, path: str,
     """Write the consolidated table as plain headed CSV and read it back."""
     write_csv(consolidate(inputs), path, files)
     spark = inputs.registry.sparkSession
-    return spark.read.schema(CONSOLIDATED_SCHEMA).option("header", "true").csv(path)
+    return read_csv_typed(spark, path, CONSOLIDATED_SCHEMA, multi_line=True)
 
 
 def lossless_csv_export(inputs: PetInputs, path: str, files: int | None = None) -> DataFrame:

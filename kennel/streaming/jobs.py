@@ -199,7 +199,8 @@ def run_daily_cutoff(spark: SparkSession, activities: str, health: str, checkpoi
     run_available(log.writeStream.foreachBatch(handle), checkpoint, "daily_cutoff")
 
 
-NIGHTS_SCHEMA = T.StructType([T.StructField("last_night", T.DateType())])
+NIGHTS_SCHEMA = T.StructType([T.StructField("source", T.StringType()),
+                              T.StructField("last_night", T.DateType())])
 ON_TIME_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
                                T.StructField("source", T.StringType()),
                                T.StructField("rows", T.LongType())])
@@ -207,22 +208,20 @@ ON_TIME_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
 
 def _close_days(spark: SparkSession, batch: DataFrame, out: str, batch_id: int,
                 cutoff_nights: int) -> None:
-    """Publish the days whose cutoff passed with this batch's nights."""
-    before = (read_batches(spark, f"{out}/nights", NIGHTS_SCHEMA)
-              .where(F.col("batch_id") < batch_id).agg(F.max("last_night")).collect()[0][0])
-    now = batch.agg(F.max("drop_date")).collect()[0][0]
-    latest = max(d for d in (before, now) if d is not None) if (before or now) else None
-    write_batch(spark.createDataFrame([(latest,)], NIGHTS_SCHEMA), f"{out}/nights", batch_id)
-    if latest is None or latest == before:
-        return
+    """Publish the days whose cutoff passed with this batch's nights.
+
+    The logs may be at different nights, so each one closes its own days.
+    """
+    before = (read_batches(spark, f"{out}/nights", NIGHTS_SCHEMA).where(F.col("batch_id") < batch_id)
+              .groupBy("source").agg(F.max("last_night").alias("before")))
+    now = batch.groupBy("source").agg(F.max("drop_date").alias("last_night"))
+    write_batch(now, f"{out}/nights", batch_id)
+    nights = (now.join(before, "source", "left").where("before IS NULL OR last_night > before"))
+    parts = read_batches(spark, f"{out}/on_time", ON_TIME_SCHEMA).where(F.col("batch_id") <= batch_id)
     closes = F.date_add(F.col("date"), cutoff_nights)
-    newly = closes < F.lit(latest)
-    if before is not None:
-        newly = newly & (closes >= F.lit(before))
-    parts = read_batches(spark, f"{out}/on_time", ON_TIME_SCHEMA).where(
-        F.col("batch_id") <= batch_id)
-    closed = (parts.where(newly).groupBy("date", "source")
-              .agg(F.sum("rows").cast("long").alias("on_time")))
+    closed = (parts.join(F.broadcast(nights), "source")
+              .where((closes < F.col("last_night")) & (F.col("before").isNull() | (closes >= F.col("before"))))
+              .groupBy("date", "source").agg(F.sum("rows").cast("long").alias("on_time")))
     write_batch(closed, f"{out}/closed", batch_id)
 
 

@@ -73,3 +73,14 @@ def test_day_report_rerun_replaces_only_its_day(spark, scratch):
              for r in J.nightly_day_report(inputs, dt.date(2020, 1, 1), base).collect()}
     assert empty[("entries_total", None)] == 0
     assert not any(s == "entries_by_activity" for s, _ in empty)
+
+
+def test_line_breaks_and_every_marker_survive_exports(spark, scratch):
+    # Made-up free text with line breaks and with the texts that could mark NULL.
+    health = GOLDEN_HEALTH + [(10, dt.date(2023, 3, 1), "limps\nagain", "\\N"),
+                              (10, dt.date(2023, 3, 2), "\\N\\N", "\\N\\N\\N")]
+    inputs = pet_inputs(spark, GOLDEN_REGISTRY, GOLDEN_ACTIVITIES, health)
+    plain = J.consolidated_csv_export(inputs, os.path.join(scratch, "plain"))
+    assert "limps\nagain" in {r.issue for r in plain.collect()}
+    back = J.lossless_csv_export(inputs, os.path.join(scratch, "lossless"))
+    assert rows(back) == rows(consolidate(inputs))

@@ -40,3 +40,13 @@ def test_grid_keeps_buckets_near_budget():
     assert b == 2 and a * b >= 16_000 * 2_000 / 2_000_000
     assert grid_for(10, 1, 2_000_000) == (1, 1)
     assert grid_for(5_000_000, 1, 2_000_000) == (3, 1)
+
+
+def test_equal_rows_of_a_hot_key_are_spread(spark):
+    big = spark.range(20_000).selectExpr("1L AS k", "'same' AS v")
+    small = spark.createDataFrame([(1, "x")], SMALL)
+    hot = hot_keys(big, small, ["k"], split_rows=1_000)
+    joined = salted_join(big, small, "k", hot=hot)
+    assert joined.count() == 20_000
+    sizes = [len(p) for p in joined.select("k").rdd.glom().collect()]
+    assert max(sizes) < 5_000
