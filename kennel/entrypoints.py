@@ -78,7 +78,7 @@ def gate_violation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_describe(spark: SparkSession, root: str) -> DataFrame:
-    return A.schema_describe(C.consolidate(read_inputs(spark, root)))
+    return A.consolidated_schema_rows(spark)
 
 
 def activity_label_cleaning(spark: SparkSession, root: str) -> DataFrame:

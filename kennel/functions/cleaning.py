@@ -90,7 +90,3 @@ def numeric_minutes(duration: str | Column) -> Column:
 # an optional exponent. Excludes forms a double parser would also accept, such
 # as 'NaN', 'Infinity', '1.5d' or hexadecimal.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
-def is_numeric_text(duration: str | Column) -> Column:
-    return numeric_minutes(duration).isNotNull()

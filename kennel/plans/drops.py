@@ -120,11 +120,6 @@ def drop_file_inventory(lines: DataFrame) -> DataFrame:
         F.max("last_received").alias("last_received")))
 
 
-def rejected_files(gates: DataFrame) -> DataFrame:
-    """Files that failed their gate: (drop_file, feed, violations)."""
-    return gates.where(~F.col("passed")).select("drop_file", "feed", "violations")
-
-
 def file_gate_counts(parsed: DataFrame) -> DataFrame:
     """Per file with data rows: (drop_file, feed, rows, violations)."""
     return parsed.groupBy("drop_file", "feed").agg(

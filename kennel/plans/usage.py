@@ -203,29 +203,15 @@ def monthly_entries_trend(inputs: PetInputs, first_day: dt.date = FIRST_DAY,
 def top_active_pets(inputs: PetInputs, k: int = 10) -> DataFrame:
     """Pets ranked by entries (rank = 1 + pets with more), all with rank <= k.
 
-    The k-th largest entry count is found with a distributed top-k and
-    collected as one number; the pets at or above it are at most k plus
-    ties, and there are at most k distinct counts among them, so ranks are
-    computed over that bounded set.
+    Each task keeps only its own leaders before they are ranked together.
     """
     facts = entry_facts(inputs, registry_by=["owner_id", "pet_type"])
     per_pet = facts.groupBy("pet_id").agg(
         F.sum("entries").cast("long").alias("entries"),
         distinct_count("owner_id").cast("long").alias("owners"),
         F.min("pet_type").alias("pet_type"))
-    top = per_pet.orderBy(F.col("entries").desc()).limit(k).agg(F.min("entries")).collect()
-    cutoff = top[0][0] if top else None
-    if cutoff is None:
-        return per_pet.where(F.lit(False)).select(
-            F.lit(1).alias("rank"), "pet_id", "entries", "owners", "pet_type")
-    leaders = per_pet.where(F.col("entries") >= cutoff)
-    levels = leaders.groupBy("entries").agg(F.count(F.lit(1)).alias("n"))
-    above = F.coalesce(F.sum("n").over(
-        Window.orderBy(F.col("entries").desc()).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0))
-    ranks = levels.select("entries", (above + 1).cast("int").alias("rank"))
-    return leaders.join(F.broadcast(ranks), "entries").select(
-        "rank", "pet_id", "entries", "owners", "pet_type")
+    return (per_pet.withColumn("rank", F.rank().over(Window.orderBy(F.col("entries").desc())))
+            .where(F.col("rank") <= k).select("rank", "pet_id", "entries", "owners", "pet_type"))
 
 
 def owner_portfolio(inputs: PetInputs) -> DataFrame:

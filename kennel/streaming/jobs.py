@@ -13,7 +13,7 @@ query stored under ``out``.
 * ``run_entries_by_month``: monthly counts per label, a stateful aggregate
   whose complete result is rewritten after each micro-batch.
 * ``run_event_dedup``: one row per distinct log entry with the night it first
-  arrived and its number of copies; a stateful aggregate in update mode.
+  arrived and its number of copies; each batch stores its own counts.
 * ``run_daily_cutoff``: per day and source, rows that arrived within seven
   nights of the day and rows that came later; late rows are stored apart and
   each day's final on-time count is published once its cutoff has passed.
@@ -36,7 +36,7 @@ from kennel.plans.consolidate import SOURCE_ACTIVITY, SOURCE_HEALTH, clean_log,
 from kennel.plans.drops import drop_gate_results, file_gate_counts, lines_of_passed_files
 from kennel.sources.drops import ACTIVITY_FEED, HEALTH_FEED, parsed_drop_lines, rows_from_values
 from kennel.streaming.landing import (ACTIVITY_STREAM_SCHEMA, HEALTH_STREAM_SCHEMA,
-                                      drop_file_stream, latest_per_key, log_stream, read_batches,
+                                      drop_file_stream, log_stream, read_batches,
                                       run_available, write_batch)
 
 INGESTED_SCHEMA = T.StructType([
@@ -148,18 +148,17 @@ def run_event_dedup(spark: SparkSession, activities: str, health: str, checkpoin
                     out: str, max_files: int = 50) -> None:
     """Distinct raw log entries with first arrival night and copy count.
 
-    The state holds one row per distinct entry, as any copy may arrive at
-    any later time.
+    A copy may arrive at any later time. Instead of keeping all entries in
+    state, each micro-batch stores the entries it saw; reading merges them.
     """
     log = _log_streams(spark, activities, health, max_files)
-    entries = log.groupBy(*ENTRY_KEY).agg(F.min("drop_date").alias("first_drop_date"),
-                                          F.count(F.lit(1)).alias("copies"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
+        entries = batch.groupBy(*ENTRY_KEY).agg(F.min("drop_date").alias("first_drop_date"),
+                                                F.count(F.lit(1)).alias("copies"))
+        write_batch(entries, f"{out}/entries", batch_id)
 
-    run_available(entries.writeStream.outputMode("update").foreachBatch(handle), checkpoint,
-                  "event_dedup")
+    run_available(log.writeStream.foreachBatch(handle), checkpoint, "event_dedup")
 
 
 def read_event_dedup(spark: SparkSession, out: str) -> DataFrame:
@@ -169,8 +168,8 @@ def read_event_dedup(spark: SparkSession, out: str) -> DataFrame:
         T.StructField("duration_minutes", T.StringType()), T.StructField("issue", T.StringType()),
         T.StructField("resolution", T.StringType()),
         T.StructField("first_drop_date", T.DateType()), T.StructField("copies", T.LongType())])
-    updates = read_batches(spark, f"{out}/updates", schema)
-    return latest_per_key(updates, ENTRY_KEY, ["first_drop_date", "copies"])
+    return (read_batches(spark, f"{out}/entries", schema).groupBy(*ENTRY_KEY)
+            .agg(F.min("first_drop_date").alias("first_drop_date"), F.sum("copies").alias("copies")))
 
 
 def run_daily_cutoff(spark: SparkSession, activities: str, health: str, checkpoint: str,

@@ -15,14 +15,12 @@ query resumes after the last committed batch.
 
 ``write_batch`` stores a micro-batch's result under ``batch_id=<n>`` with
 overwrite, so a batch replayed after a failure replaces its own output
-instead of adding to it; ``latest_per_key`` reads an update-mode result back
-as its newest value per key.
+instead of adding to it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kennel.schemas import ACTIVITY_SCHEMA, HEALTH_SCHEMA
@@ -70,16 +68,6 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
         raise
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Newest value per key of update-mode output stored batch by batch.
-
-    Keys may be NULL; NULLs group together. The newest batch wins.
-    """
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN))
-    return (updates.groupBy(*keys).agg(newest.alias("v"))
-            .select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]))
-
-
 def run_available(query_builder, checkpoint: str, name: str):
     """Start a query that processes everything available, then stops."""
     query = (query_builder.option("checkpointLocation", checkpoint)
@@ -88,4 +76,3 @@ def run_available(query_builder, checkpoint: str, name: str):
     if query.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
     return query
-
