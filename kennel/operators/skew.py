@@ -11,8 +11,8 @@ aggregation, then a join of the two per-key counts, so no key is ever
 gathered whole) and collects at most ``max_hot_keys`` keys whose input or
 output exceeds the per-task budget ``split_rows``. Each hot key gets a grid
 of ``a x b`` buckets: large-side rows pick a row of the grid by a hash of
-their content and are repeated across its ``b`` columns; small-side rows
-pick a column and are repeated down its ``a`` rows. Every pair of matching
+their place in the input and are repeated across its ``b`` columns;
+small-side rows pick a column and are repeated down its ``a`` rows. Every pair of matching
 rows meets in exactly one bucket, and each bucket holds at most about
 ``split_rows`` rows of output. ``b`` stays 1 unless the key repeats more
 than ``sqrt(split_rows)`` times on the small side, so the usual case only
@@ -25,9 +25,11 @@ partitioning, and adaptive execution does not merge user-numbered
 partitions, so buckets whose inputs are small in bytes but whose output is
 large are not coalesced back into one task.
 
-Salts are hashes of row content, so a task recomputed after executor loss
-routes every row exactly as before. Adaptive skew splitting stays enabled as
-a second line of defence for keys below the top-k cut-off.
+Both sides must come straight from stored rows (scans or checkpoints), not
+from a shuffle: only then does a task recomputed after executor loss see its
+rows in the same order and route every row exactly as before. Adaptive skew
+splitting stays enabled as a second line of defence for keys below the top-k
+cut-off.
 """
 
 from __future__ import annotations

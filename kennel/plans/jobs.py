@@ -158,16 +158,18 @@ def drop_files_report_job(lines: DataFrame, registry: DataFrame, out_root: str,
 
     Registry = the registry table plus rows of passed registry files; logs =
     rows of passed activity and health files. The lines are split once and
-    checkpointed; the per-file gate counts decide which files pass. Writes
-    the rejected-file list, the detail, a headed CSV export and the report
-    datasets.
+    checkpointed; the per-file gate counts decide which files pass. The
+    passed lines are checkpointed as well, since the consolidated join deals
+    a hot pet's rows by their place in the input, which must be the same when
+    a task is repeated. Writes the rejected-file list, the detail, a headed
+    CSV export and the report datasets.
     """
     paths = ReportPaths(out_root)
     parsed = parsed_drop_lines(lines).checkpoint()
     counts = file_gate_counts(parsed).checkpoint()
     (counts.where(F.col("violations") > 0).select("drop_file", "feed", "violations")
      .write.mode("overwrite").parquet(paths.rejected))
-    passed = lines_of_passed_files(parsed, counts)
+    passed = lines_of_passed_files(parsed, counts).checkpoint()
     activities = rows_from_values(passed, ACTIVITY_FEED).drop("drop_file", "line_no")
     health = rows_from_values(passed, HEALTH_FEED).drop("drop_file", "line_no")
     new_registry = rows_from_values(passed, REGISTRY_FEED).select(*REGISTRY_COLUMNS)

@@ -3,7 +3,10 @@
 import datetime as dt
 
 from builders import feed_lines
+from kennel.operators import combine
 from kennel.plans import drops as D
+from kennel.plans import jobs as J
+from kennel.schemas import REGISTRY_SCHEMA
 
 HEADER = '"pet_id","date","activity_type","duration_minutes"'
 
@@ -86,3 +89,25 @@ def test_quarantine_keeps_bad_lines_apart(spark, scratch):
         (3, "bad_id", "bad,2023-01-02,Walk,5")]
     accepted = spark.read.parquet(f"{scratch}/ok").select("line_no").collect()
     assert sorted(r.line_no for r in accepted) == [2, 4]
+
+
+def test_report_joins_stored_lines_in_a_fixed_order(spark, scratch, monkeypatch):
+    """Rows dealt by their place must not come from a shuffle, whose order changes when a task is repeated."""
+    plans = []
+
+    def join(big, small, key):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (big, small))
+        return big.join(small, key)
+
+    monkeypatch.setattr(combine, "salted_join", join)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = feed_lines(spark, {
+            "incoming/2023-01-03/a.csv": ("pet_activities", [HEADER, "1,2023-01-02,Walk,5", "1,2023-01-02,Walk,5"]),
+            "incoming/2023-01-03/b.csv": ("pet_activities", [HEADER, "1,,Walk,5"])})
+        registry = spark.createDataFrame([(1, 1, "18-25", "Dog")], REGISTRY_SCHEMA)
+        assert J.drop_files_report_job(lines, registry, scratch).count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
