@@ -4,8 +4,8 @@ A window of words is an anchor if its smallest inner pair of words, by hash,
 is the first or the last one. Whether a window is chosen depends on its own
 words alone, so two texts that share a passage choose the same anchors in it,
 wherever it stands, and an edit changes only the anchors that it touches.
-A document's fingerprint is a sketch of its anchors: the smallest hashes, from
-which the share of common anchors of two documents can be told.
+A document's fingerprint has all its anchors with their places, so a passage
+that two documents share can be found in both, however short it is.
 
 All work is built-in column functions.
 """
@@ -19,7 +19,6 @@ from kennel.llm.corpus import read_documents, saved, words
 
 # Words in a window; its inner windows have two.
 WINDOW = 5
-SKETCH = 64
 # Slices of the ids within which each document's neighbour is found.
 SLICES = 200
 
@@ -54,27 +53,25 @@ def chosen_windows(pairs: Column) -> Column:
     return F.filter(F.transform(pairs, window), lambda a: a.isNotNull())
 
 
-def sketch(found: Column) -> Column:
-    """The ``SKETCH`` smallest distinct hashes of the anchors, ascending."""
-    return F.slice(F.sort_array(F.array_distinct(found["hash"])), 1, SKETCH)
+def hashes(anchors: Column) -> Column:
+    """The distinct hashes of the anchors."""
+    return F.array_distinct(anchors["hash"])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of common anchors, 0 to 1, from two sketches; 1 if both are empty."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), smallest))
-    return F.when(F.size(smallest) == 0, 1.0).otherwise(common / F.size(smallest))
+    """The share of common anchors, 0 to 1, from the distinct hashes of two texts; 1 if both have none."""
+    common = F.size(F.array_intersect(a, b))
+    every = F.size(a) + F.size(b) - common
+    return F.when(every == 0, 1.0).otherwise(common / every)
 
 
-def as_text(hashes: Column) -> Column:
-    """A sketch as a string of eight hexadecimal digits per hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+def as_text(anchors: Column) -> Column:
+    """Anchors in order as a string of 16 hexadecimal digits each: eight of the place, eight of the hash."""
+    def digits(a: Column) -> Column:
+        both = F.shiftleft(a["place"].cast("long"), 32).bitwiseOR(a["hash"].cast("long").bitwiseAND(0xFFFFFFFF))
+        return F.lpad(F.hex(both), 16, "0")
 
-
-def with_sketch(docs: DataFrame, text: str = "text", name: str = "sketch") -> DataFrame:
-    """``docs`` with the sketch of each whole text; an existing column of that name is replaced."""
-    return with_anchors(docs, text, "__anchors").withColumn(
-        name, sketch(F.col("__anchors"))).drop("__anchors")
+    return F.array_join(F.transform(anchors, digits), "")
 
 
 def previous_documents(ids: DataFrame) -> DataFrame:
@@ -115,24 +112,27 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = read_documents(spark, root, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
     docs = docs.withColumn("digest", F.xxhash64("text"))
-    neighbours = previous_documents(docs.select("doc_id", "digest", F.length("text").alias("n_chars")))
-    docs = with_sketch(docs)
-    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
-    # Of the next document only the part that is needed travels.
-    following = (docs.withColumnsRenamed({"doc_id": "id", "digest": "d"})
-                 .join(neighbours, same("id", "doc_id") & (F.col("d") == F.col("digest")))
-                 .select("before", "before_digest", F.struct(
-                     F.substring("text", F.lit(1), F.floor(F.col("before_chars") / 3).cast("int")).alias("head"),
-                     F.col("sketch")).alias("next"))
-                 .groupBy("before", "before_digest").agg(F.any_value("next").alias("next")))
+    # Id and digest as one key that is never NULL. Both joins and the grouping deal by it, so the texts and
+    # what travels of the next documents are shuffled once each.
+    key = lambda doc_id, digest: F.concat_ws(" ", doc_id, digest)
+    neighbours = previous_documents(docs.select("doc_id", "digest", F.length("text").alias("n_chars"))).select(
+        key("doc_id", "digest").alias("after"), F.col("before").alias("doc_id"),
+        key("before", "before_digest").alias("before"), "before_chars")
+    texts = docs.select(key("doc_id", "digest").alias("key"), "text")
+    following = (with_anchors(texts.join(neighbours, F.col("key") == F.col("after")))
+                 .select("before", F.struct(
+                     "doc_id", F.substring("text", F.lit(1), F.floor(F.col("before_chars") / 3).cast("int")).alias("head"),
+                     hashes(F.col("anchors")).alias("hashes")).alias("next"))
+                 .groupBy("before").agg(F.any_value("next").alias("next")))
     n = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 3)).cast("int")), F.col("next.head"))
-    both = (docs.join(following, same("doc_id", "before") & (F.col("digest") == F.col("before_digest")))
-            .select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "sketch",
-                    F.col("next.sketch").alias("next_sketch"))
-            .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)))
-    return with_sketch(both, "edited", "edited_sketch").select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("sketch")).alias("fingerprint"),
-        as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+    both = (texts.join(following, F.col("key") == F.col("before"))
+            .select("next.doc_id", "text", n.cast("long").alias("n_chars"), edited.alias("edited"),
+                    F.col("next.hashes").alias("next_hashes")))
+    both = with_anchors(with_anchors(both), "edited", "edited_anchors").withColumns({
+        "hashes": hashes(F.col("anchors")), "edited_hashes": hashes(F.col("edited_anchors"))})
+    return both.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        as_text(F.col("anchors")).alias("fingerprint"), as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
+        likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+        likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))

@@ -66,8 +66,24 @@ def test_fingerprints_share_anchors_of_a_common_passage(spark, odd, empty):
     found = fingerprints.with_anchors(spark.createDataFrame(rows, "id long, text string")).orderBy("id").collect()
     anchors = [{x["hash"] for x in r.anchors} for r in found]
     assert len(anchors[0] & anchors[1]) > 0.7 * len(anchors[0]) and len(anchors[0] & anchors[2]) < 5
-    assert fingerprints.with_sketch(odd).count() == odd.count()
-    assert fingerprints.with_sketch(empty).count() == 0
+    assert fingerprints.with_anchors(odd).count() == odd.count()
+    assert fingerprints.with_anchors(empty).count() == 0
+
+
+def test_fingerprints_find_a_short_passage_in_long_texts(spark, scratch):
+    rng = random.Random(4)
+    a, b = ([f"w{rng.randrange(10 ** 6)}" for _ in range(5000)] for _ in range(2))
+    b[3000:3060] = a[1000:1060]
+    rows = [(1, " ".join(a), "en", "a"), (2, " ".join(b), "en", "a"), (3, None, "en", "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, scratch).collect()}
+    places = [{r.fingerprint[k + 8:k + 16]: int(r.fingerprint[k:k + 8], 16) for k in range(0, len(r.fingerprint), 16)}
+              for r in (got[1], got[2])]
+    common = places[0].keys() & places[1].keys()
+    shared = [places[0][h] for h in common if places[1][h] - places[0][h] == 2000]
+    assert len(shared) > 15 and all(1000 <= place < 1060 for place in shared)
+    assert got[2].near_next == len(common) / len(places[0].keys() | places[1].keys())
+    assert got[3].fingerprint == "" and got[3].near_next == 0
 
 
 def test_url_rules_take_the_longest_fit(spark):
