@@ -18,13 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.llm.corpus import read_documents
+from kennel.llm.corpus import id_remainder, read_documents, saved
 from kennel.llm.tokens import encoder
 from kennel.session import fresh_path
 
 GROUP = ["source", "lang", "version"]
 DELTAS = "source string, lang string, version string, documents long, tokens long, batch long"
 TOKENIZER = "word_bpe_49k.json"
+# Documents are delivered in so many parts, by id.
+PARTS = 10
 
 
 def with_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -69,13 +71,35 @@ def totals(spark: SparkSession, path: str) -> DataFrame:
             .where((F.col("documents") != 0) | (F.col("tokens") != 0)))
 
 
+def deliveries(docs: DataFrame, tokenizer: str) -> list[tuple[int, DataFrame]]:
+    """(batch, signed changes) that add up to every document of ``docs`` once.
+
+    Part 0 first comes as drafts, the first half of each text without a
+    language, and is revised in the second batch. Part 1 is deleted in the
+    second batch and comes again in the third. The second batch is sent twice.
+    """
+    docs = docs.withColumns({"part": id_remainder(F.col("doc_id"), PARTS), "draft": F.lit(False)})
+    drafts = docs.where("part = 0").withColumns({
+        "lang": F.lit(None).cast("string"), "draft": F.lit(True),
+        "text": F.substring("text", F.lit(1), F.floor(F.length("text") / 2).cast("int"))})
+    # Each text is tokenized once, however many batches it is part of.
+    counted = saved(with_tokens(docs.unionByName(drafts), tokenizer).select(*GROUP, "tokens", "part", "draft"), "token-counts")
+    drafts, docs = counted.where("draft"), counted.where("NOT draft")
+    half = PARTS // 2
+    first = signed_changes(inserted=docs.where(F.col("part").between(1, half)).unionByName(drafts))
+    second = signed_changes(inserted=docs.where(F.col("part") > half), deleted=docs.where("part = 1"),
+                            revised=(drafts, docs.where("part = 0")))
+    third = signed_changes(inserted=docs.where("part = 1"))
+    return [(1, first), (2, second), (2, second), (3, third)]
+
+
 def document_token_totals(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, after a first delivery of all documents.
+    """Documents and tokens by source, language and tokenizer version, after all ``deliveries``.
 
     ``tokenizers`` is the folder of tokenizer files, by default TOKENIZER_DIR.
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
     rollup = fresh_path(spark, "token-totals")
-    docs = with_tokens(read_documents(spark, root, "source", "lang", "text"), path)
-    commit(signed_changes(inserted=docs), rollup, batch=1)
+    for batch, changes in deliveries(read_documents(spark, root, "doc_id", "source", "lang", "text"), path):
+        commit(changes, rollup, batch)
     return totals(spark, rollup)

@@ -123,3 +123,21 @@ def test_token_totals_follow_changes_and_repeated_commits(spark, odd, scratch):
         token_counts.commit(token_counts.signed_changes(deleted=docs.where("source = 'b'"), revised=(old, new)), scratch, 2)
     got = {(r.source, r.lang): (r.documents, r.tokens) for r in token_counts.totals(spark, scratch).collect()}
     assert got["a", "en"] == (2, 100) and not any(source == "b" for source, _ in got)
+
+
+def test_token_totals_of_several_deliveries_count_every_document_once(spark, scratch, monkeypatch):
+    rows = [(k, f"some words of text {k}", "en" if k % 3 else None, f"s{k % 2}") for k in range(60)] + [(None, None, "de", "s0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    commit, sent = token_counts.commit, []
+
+    def noted(changes, path, batch):
+        sent.append((batch, changes.where("sign < 0").count()))
+        commit(changes, path, batch)
+
+    monkeypatch.setattr(token_counts, "commit", noted)
+    got = token_counts.document_token_totals(spark, scratch).collect()
+    want = token_counts.with_tokens(docs, tokenizer()).groupBy(*token_counts.GROUP).agg(
+        F.count("*").alias("documents"), F.sum("tokens").alias("tokens")).collect()
+    assert set(map(tuple, got)) == set(map(tuple, want)) and len(got) == len(want)
+    assert [batch for batch, _ in sent] == [1, 2, 2, 3] and sent[1][1] > 0
