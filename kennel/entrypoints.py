@@ -78,7 +78,7 @@ def gate_violation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_describe(spark: SparkSession, root: str) -> DataFrame:
-    return A.consolidated_schema_rows(spark)
+    return A.consolidated_schema_rows(read_inputs(spark, root))
 
 
 def activity_label_cleaning(spark: SparkSession, root: str) -> DataFrame:

@@ -23,15 +23,16 @@ def union_by_name(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def left_join_preserving(registry: DataFrame, log: DataFrame, key: str,
-                         log_columns: list[str]) -> DataFrame:
+                         log_columns: list[str], hot: DataFrame | None | bool = True) -> DataFrame:
     """``registry LEFT JOIN log USING (key)``, computed skew-safely.
 
     ``log_columns`` are the log's non-key columns, filled with NULL on
     padding rows. Registry rows with a NULL key never match and become
-    padding rows directly, without entering any shuffle.
+    padding rows directly, without entering any shuffle. ``hot`` is as in
+    ``salted_join``.
     """
     reg_cols = [c for c in registry.columns if c != key]
-    matched = salted_join(log, registry, key)
+    matched = salted_join(log, registry, key, hot=hot)
     log_keys = log.select(key).where(F.col(key).isNotNull()).distinct()
     unmatched = (registry.where(F.col(key).isNotNull())
                  .join(log_keys, key, "left_anti")

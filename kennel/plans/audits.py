@@ -19,8 +19,8 @@ from kennel.functions.cleaning import (ALLOWED_LABELS, DURATION_SENTINEL, clean_
                                        numeric_minutes)
 from kennel.operators.metrics import distinct_count
 from kennel.operators.quality import gate_counts
-from kennel.plans.consolidate import SOURCE_ACTIVITY, stack_logs, unified_log
-from kennel.schemas import CONSOLIDATED_SCHEMA, GATE_COLUMNS
+from kennel.plans.consolidate import SOURCE_ACTIVITY, consolidate_log, stack_logs, unified_log
+from kennel.schemas import GATE_COLUMNS
 from kennel.sources.tables import PetInputs
 
 # Service period of the app; dates outside it cannot be right.
@@ -48,9 +48,9 @@ def schema_describe(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def consolidated_schema_rows(spark) -> DataFrame:
-    """``schema_describe`` of the consolidated table's declared schema."""
-    return schema_describe(spark.createDataFrame([], CONSOLIDATED_SCHEMA))
+def consolidated_schema_rows(inputs: PetInputs) -> DataFrame:
+    """``schema_describe`` of the consolidated table as its inputs give it; the join is planned, not run."""
+    return schema_describe(consolidate_log(unified_log(inputs), inputs.registry, hot=None))
 
 
 def activity_label_cleaning(activities: DataFrame) -> DataFrame:

@@ -78,10 +78,10 @@ def unified_event_log(inputs: PetInputs) -> DataFrame:
     return log.select("source", *LOG_COLUMNS, "drop_date")
 
 
-def consolidate_log(log: DataFrame, registry: DataFrame) -> DataFrame:
-    """Join an already cleaned log to the registry and add ``year_month``."""
+def consolidate_log(log: DataFrame, registry: DataFrame, hot: DataFrame | None | bool = True) -> DataFrame:
+    """Join an already cleaned log to the registry and add ``year_month``; ``hot`` is as in ``salted_join``."""
     log = log.select(*LOG_COLUMNS)
-    joined = left_join_preserving(registry, log, "pet_id", LOG_COLUMNS[1:])
+    joined = left_join_preserving(registry, log, "pet_id", LOG_COLUMNS[1:], hot)
     return (joined.withColumn("year_month", year_month("date"))
             .select(*CONSOLIDATED_COLUMNS))
 

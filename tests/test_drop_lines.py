@@ -95,7 +95,7 @@ def test_report_joins_stored_lines_in_a_fixed_order(spark, scratch, monkeypatch)
     """Rows dealt by their place must not come from a shuffle, whose order changes when a task is repeated."""
     plans = []
 
-    def join(big, small, key):
+    def join(big, small, key, **_):
         plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (big, small))
         return big.join(small, key)
 

@@ -1,7 +1,12 @@
-"""Raw pet type spellings and the folded forms they share."""
+"""Raw pet type spellings and the folded forms they share, and the types of the consolidated table."""
 
 from collections import Counter
+from dataclasses import replace
 
+from pyspark.sql import functions as F
+
+from builders import GOLDEN_ACTIVITIES, GOLDEN_HEALTH, GOLDEN_REGISTRY, pet_inputs
+from kennel import entrypoints
 from kennel.plans.audits import registry_type_normalisation
 from kennel.schemas import REGISTRY_SCHEMA
 
@@ -29,3 +34,11 @@ def test_spellings_that_fold_together(spark):
         (None, None, 2, 2, 1),
         ("", "", 1, 1, 1),
     ])
+
+
+def test_described_schema_follows_the_inputs(spark, monkeypatch):
+    inputs = pet_inputs(spark, GOLDEN_REGISTRY, GOLDEN_ACTIVITIES, GOLDEN_HEALTH)
+    changed = replace(inputs, registry=inputs.registry.withColumn("owner_id", F.col("owner_id").cast("string")))
+    monkeypatch.setattr(entrypoints, "read_inputs", lambda *_: changed)
+    types = {r.name: r.type for r in entrypoints.schema_describe(spark, "").collect()}
+    assert (types["owner_id"], types["pet_id"]) == ("string", "bigint")
