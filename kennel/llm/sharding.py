@@ -26,12 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kennel.llm.corpus import read_documents
+from kennel.llm.corpus import read_documents, saved
 from kennel.session import fresh_path
 
 SHARDS = 16
 SEED = 20_240_229
 BUCKET_BYTES = 64 * 1024 * 1024
+# Starts of so many buckets are broadcast, some 20 MB; that is enough for 64 TB of texts.
+BROADCAST_BUCKETS = 1_000_000
 OWN_COLUMNS = ("shard", "bucket", "place", "slot")
 
 
@@ -82,17 +84,23 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, key: str = "d
     # The explicit order keeps each bucket's own one when rows are sorted by folder.
     (shuffled.sortWithinPartitions("shard", "bucket", "place")
      .write.partitionBy("shard").parquet(path))
-    return read_shards(spark, path, schema)
+    return with_slots(spark.read.schema(schema).parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows written by ``write_shards`` with their ``slot``."""
-    rows = spark.read.schema(schema).parquet(path)
+def with_slots(rows: DataFrame) -> DataFrame:
+    """Rows read from ``write_shards``' folder with their ``slot``, from their bucket and place in it.
+
+    The buckets' starts are broadcast, so that no text is shuffled again, unless
+    there are more than ``BROADCAST_BUCKETS``.
+    """
     counts = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    starts = saved(counts.select("shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__start")),
+                   "shard-starts")
+    if starts.count() <= BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)
     return (rows.join(starts, ["shard", "bucket"])
-            .withColumn("slot", F.col("start") + F.col("place")).drop("start"))
+            .withColumn("slot", F.col("__start") + F.col("place")).drop("__start"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.llm.corpus import id_remainder, labelled_sample, read_documents, read_labels
+from kennel.llm.corpus import id_remainder, labelled_sample, read_documents, read_labels, saved
 
 HASH_BITS = 20
 STEM_LETTERS = (4, 5)
@@ -64,37 +64,33 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def select_terms(docs: list[np.ndarray], y: np.ndarray, most: int = 1024,
-                 least_rows: int = 4) -> np.ndarray:
-    """The hashed terms whose share of rows differs most clearly between the labels."""
-    size = 1 << HASH_BITS
-    hits = [np.bincount(np.concatenate([d for d, t in zip(docs, y) if t == k] or [np.zeros(0, int)]),
-                        minlength=size) for k in (0, 1)]
-    n0, n1 = max((y == 0).sum(), 1), max((y == 1).sum(), 1)
-    both = hits[0] + hits[1]
+def telling_terms(rows: DataFrame, most: int = 1024, least_rows: int = 4) -> list[int]:
+    """The hashed terms whose share of ``rows`` (terms, toxic) differs most clearly between the labels.
+
+    They are counted on the executors; the driver gets at most ``most``.
+    """
+    n0, n1 = rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
+    n0, n1 = max(n0, 1), max(n1, 1)
+    both, hits = F.col("both"), F.col("hits")
     share = both / (n0 + n1)
-    z = (hits[1] / n1 - hits[0] / n0) / np.sqrt(share * (1 - share) * (1 / n0 + 1 / n1) + 1e-9)
-    z[both < least_rows] = 0
-    best = np.argsort(-np.abs(z), kind="stable")[:most]
-    return best[np.abs(z[best]) > 3]
+    z = (hits / n1 - (both - hits) / n0) / F.sqrt(share * (1 - share) * (1 / n0 + 1 / n1) + 1e-9)
+    found = (rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
+             .agg(F.count("*").alias("both"), F.count_if("toxic").alias("hits"))
+             .where(both >= least_rows).select("term", F.abs(z).alias("z")).where("z > 3"))
+    return [r["term"] for r in found.orderBy(F.desc("z"), "term").limit(most).collect()]
 
 
-def fit(docs: list[np.ndarray], y: np.ndarray, factors: int = 4, epochs: int = 20,
+def fit(chosen: list[int], docs: list[np.ndarray], y: np.ndarray, factors: int = 4, epochs: int = 20,
         rate: float = 0.2, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
     """Fit by minibatch AdaGrad on the logistic loss, both labels weighing half each at most.
 
-    The rarer label's rows weigh up to ``BALANCE`` times as much as the others.
+    ``docs`` has the places in ``chosen`` of each document's terms. The rarer
+    label's rows weigh up to ``BALANCE`` times as much as the others.
     """
     rng = np.random.default_rng(seed)
-    chosen = select_terms(docs, y)
     k = len(chosen)
     row = np.full(1 << HASH_BITS, k, np.int32)
     row[chosen] = np.arange(k)
-    # Every document as one row of selected terms.
-    x = np.zeros((len(docs), k + 1), np.float32)
-    for i, d in enumerate(docs):
-        x[i, row[d]] = 1
-    x[:, k] = 0
     base = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
     bias, w = float(np.log(base / (1 - base))), np.zeros(k + 1, np.float32)
     v = rng.normal(0, 0.01, (k + 1, factors)).astype(np.float32)
@@ -104,7 +100,9 @@ def fit(docs: list[np.ndarray], y: np.ndarray, factors: int = 4, epochs: int = 2
     for _ in range(epochs):
         order = rng.permutation(len(docs))
         for part in np.array_split(order, max(1, len(order) // 128)):
-            xb = x[part]
+            xb = np.zeros((len(part), k + 1), np.float32)
+            for i, d in enumerate(part):
+                xb[i, docs[d]] = 1
             s = xb @ v
             z = bias + xb @ w + 0.5 * ((s ** 2).sum(1) - (xb @ v ** 2).sum(1))
             err = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[part])
@@ -123,18 +121,32 @@ def fit(docs: list[np.ndarray], y: np.ndarray, factors: int = 4, epochs: int = 2
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> FactorizationMachine:
-    """Learn from the labelled rows of ``docs``. Without any, every text scores 0.5."""
+    """Learn from the labelled rows of ``docs``. Without any, every text scores 0.5.
+
+    Only the chosen terms of at most ``TRAINING_ROWS`` documents reach the driver.
+    """
     def terms(batches):
         for b in batches:
             hashed = [hashed_terms(t) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(hashed, pa.list_(pa.int32())), b.column("y")], ["doc_id", "terms", "y"])
 
-    rows = (labelled_sample(docs, labels, label, TRAINING_ROWS)
-            .mapInArrow(terms, "doc_id long, terms array<int>, y double")
-            .limit(TRAINING_ROWS).toArrow().sort_by("doc_id"))
-    x = [np.asarray(t.values, dtype=np.int64) for t in rows.column("terms")]
-    return fit(x, (rows.column("y").to_numpy() >= 0.5).astype(float))
+    rows = saved(labelled_sample(docs, labels, label, TRAINING_ROWS)
+                 .mapInArrow(terms, "doc_id long, terms array<int>, y double")
+                 .select("doc_id", "terms", (F.col("y") >= 0.5).alias("toxic")), "toxicity-terms")
+    chosen = telling_terms(rows)
+    place = {term: k for k, term in enumerate(chosen)}
+
+    def places(batches):
+        for b in batches:
+            kept = [[place[t] for t in found if t in place] for found in b.column("terms").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id"), pa.array(kept, pa.list_(pa.int16())), b.column("toxic")], ["doc_id", "places", "toxic"])
+
+    found = (rows.mapInArrow(places, "doc_id long, places array<short>, toxic boolean")
+             .limit(TRAINING_ROWS).toArrow().sort_by("doc_id"))
+    x = [np.asarray(t.values, dtype=np.int64) for t in found.column("places")]
+    return fit(chosen, x, found.column("toxic").to_numpy().astype(float))
 
 
 def with_toxicity(docs: DataFrame, machine: FactorizationMachine, text: str = "text",

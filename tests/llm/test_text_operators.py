@@ -18,12 +18,12 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
 
 
-def test_toxicity_learns_a_pair_that_single_terms_do_not_show():
+def test_toxicity_learns_a_pair_that_single_terms_do_not_show(spark):
     # Made up: two words are harmless alone and toxic together.
     rng = random.Random(1)
     rows = [(rng.sample(WORDS, 5) + ["grumpf"] * a + ["zorks"] * b, a * b) for a in (0, 1) for b in (0, 1) for _ in range(300)]
-    terms = [np.array(toxicity.hashed_terms(" ".join(w))) for w, _ in rows]
-    machine = toxicity.fit(terms, np.array([float(y) for _, y in rows]))
+    rows = spark.createDataFrame([(i, " ".join(w), y) for i, (w, y) in enumerate(rows)], "doc_id long, text string, y int")
+    machine = toxicity.train(rows, rows.select("doc_id", "y"), "y")
     score = lambda text: machine.score(toxicity.hashed_terms(text))
     assert score("grumpf zorks") > 0.7 > 0.5 > max(score("grumpf"), score("zorks"), score(""))
 
