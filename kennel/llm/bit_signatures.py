@@ -23,7 +23,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,9 +104,9 @@ def links(found: DataFrame, group_members: int = GROUP_MEMBERS) -> DataFrame:
     rows, width, groups = found.select(F.lit(0).cast("long").alias("key"), F.lit(0).alias("low"), "fp"), 64, []
     while width > 8:
         entered, width = variants(rows, width), width // 2
-        # Few variants have several members. Spark broadcasts their keys if the written table is small.
-        keys = saved(entered.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "signature-keys")
-        met = saved(entered.join(keys, "key"), "signature-groups")
+        # Few variants have several members, so this one shuffle leaves a small table.
+        members = F.count("*").over(Window.partitionBy("key"))
+        met = saved(entered.withColumn("n", members).where("n > 1"), "signature-groups")
         last = width == 8
         groups.append(met if last else met.where(F.col("n") <= group_members))
         rows = met.where(F.col("n") > group_members).drop("n")
