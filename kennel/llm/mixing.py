@@ -57,11 +57,15 @@ def source_targets(sizes: DataFrame, weights: tuple = SOURCE_WEIGHTS,
 
 
 def with_keys(docs: DataFrame, ranges: int) -> DataFrame:
-    """``docs`` with each row's sampling key and the range it falls into."""
+    """``docs`` with each row's sampling key and the range it falls into.
+
+    Keys run from 0 without end; the ranges widen with them, so that those of
+    good and poor texts are spread over many.
+    """
     uniform = (F.pmod(F.xxhash64(F.lit(SEED), "draw"), F.lit(1 << 52)) + 1) / F.lit(float(1 << 52))
-    key = F.struct((-F.log(uniform) / F.col("weight")).alias("k"), F.col("draw").alias("d"))
-    return docs.withColumns({"__key": key, "__range": F.floor(
-        ranges * (1 - F.exp(F.log(uniform) / F.col("weight")))).cast("int")})
+    drawn = -F.log(uniform) / F.col("weight")
+    return docs.withColumns({"__key": F.struct(drawn.alias("k"), F.col("draw").alias("d")),
+                             "__range": F.floor(ranges * drawn / (drawn + 1)).cast("int")})
 
 
 def mix_plan(docs: DataFrame, most_epochs: int = MOST_EPOCHS, ranges: int = RANGES) -> DataFrame:
@@ -69,10 +73,10 @@ def mix_plan(docs: DataFrame, most_epochs: int = MOST_EPOCHS, ranges: int = RANG
 
     ``docs`` has ``source``, ``size`` (a document's budgeted length), ``weight``
     (its quality, above 0) and ``draw`` (a random long that is the same on every
-    run; rows with equal draws are taken alike). It is read several times, so
-    save it first, without the texts. NULL sources form one source.
+    run; repeated rows have equal ones). It is read several times, so save it
+    first, without the texts. NULL sources form one source.
     """
-    docs = with_keys(docs, ranges)
+    docs = with_keys(docs.select("source", "size", "weight", "draw"), ranges)
     sums = docs.groupBy("source", "__range").agg(F.sum("size").alias("size"))
     sources = source_targets(sums.groupBy("source").agg(F.sum("size").alias("source_size")),
                              most_epochs=most_epochs)
@@ -87,45 +91,68 @@ def mix_plan(docs: DataFrame, most_epochs: int = MOST_EPOCHS, ranges: int = RANG
               .join(sources.select(F.col("source").alias("s"), "rest"), F.col("source").eqNullSafe(F.col("s")))
               .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("size") > F.col("rest")))
               .select(F.col("source").alias("s"), F.col("__range").alias("r"), "before", "rest"))
+    # Repeated rows share a key and are counted together.
     within = Window.partitionBy("source").orderBy("__key").rowsBetween(Window.unboundedPreceding, 0)
-    last = (docs.select("source", "size", "__range", "__key")
-            .join(ending, F.col("source").eqNullSafe(F.col("s")) & (F.col("__range") == F.col("r")))
-            .withColumn("filled", F.col("before") + F.sum("size").over(within)))
+    last = (docs.join(ending, F.col("source").eqNullSafe(F.col("s")) & (F.col("__range") == F.col("r")))
+            .groupBy("source", "r", "before", "rest", "__key").agg(F.max("size").alias("each"), F.count("*").alias("rows"))
+            .withColumn("filled", F.col("before") + F.sum(F.col("each") * F.col("rows")).over(within)))
     fits = F.col("filled") <= F.col("rest")
     cuts = last.groupBy("source").agg(
         F.max(F.when(fits, F.col("__key"))).alias("cut"), F.min("r").alias("cut_range"),
-        F.min("rest").alias("rest"), F.coalesce(F.max(F.when(fits, F.col("filled"))), F.min("before")).alias("filled"))
+        F.min("rest").alias("rest"), F.coalesce(F.max(F.when(fits, F.col("filled"))), F.min("before")).alias("filled"),
+        F.min(F.when(~fits, F.struct("__key", "each", "rows"))).alias("next"))
+    # Of repeated rows at the end as many are taken as fit.
+    taken = F.when(F.col("next.rows") > 1, F.floor((F.col("rest") - F.col("filled")) / F.col("next.each"))).otherwise(0)
+    cuts = cuts.withColumn("part", F.struct(F.col("next.__key").alias("key"), taken.alias("taken"))).withColumn(
+        "filled", F.col("filled") + F.coalesce(F.col("part.taken") * F.col("next.each"), F.lit(0)))
 
     # One more document closes the gap that is left, if one comes closer than leaving it.
     gap = F.col("rest") - F.col("filled")
     cuts = cuts.withColumnRenamed("source", "s")
-    closing = (docs.select("source", "size", "__range", "__key")
-               .join(cuts, F.col("source").eqNullSafe(F.col("s")))
-               .where(~chosen() & (F.abs(F.col("size") - gap) < gap))
-               .groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - gap), "__key"))["__key"].alias("closing")))
+    away = F.abs(F.col("size") - gap)
+    closing = (docs.join(cuts, F.col("source").eqNullSafe(F.col("s")))
+               .where(~chosen(F.col("cut"), F.col("cut_range")) & (away < gap)
+                      & ((F.col("part.taken") == 0) | (F.col("__key") != F.col("part.key"))))
+               .groupBy("source").agg(F.min(F.struct(away, "__key"))["__key"].alias("closing"))).withColumnRenamed("source", "s")
+    equal = (docs.join(closing, F.col("source").eqNullSafe(F.col("s")) & (F.col("__key") == F.col("closing")))
+             .groupBy("s").agg(F.first("closing").alias("closing"), F.count("*").alias("closing_rows")))
     plan = sources.withColumnRenamed("source", "__s").drop("rest")
-    for part in (cuts.select("s", "cut", "cut_range"), closing.withColumnRenamed("source", "s")):
+    for part in (cuts.select("s", "cut", "cut_range", "part"), equal):
         plan = plan.join(part, F.col("__s").eqNullSafe(F.col("s")), "left").drop("s")
     return saved(plan, "mix-plan")
 
 
-def chosen() -> Column:
+def chosen(cut: Column, cut_range: Column) -> Column:
     """Whether a row's key lies before its source's cut-off."""
-    return (F.col("__range") < F.col("cut_range")) | F.coalesce(
-        (F.col("__range") == F.col("cut_range")) & (F.col("__key") <= F.col("cut")), F.lit(False))
+    return (F.col("__range") < cut_range) | F.coalesce(
+        (F.col("__range") == cut_range) & (F.col("__key") <= cut), F.lit(False))
 
 
 def mix(docs: DataFrame, plan: DataFrame, most_epochs: int = MOST_EPOCHS, ranges: int = RANGES) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and the ``copies`` to take of each row, 0 to ``most_epochs``.
 
     ``docs`` has the columns that ``plan`` was made from and any others; columns
-    with the added names are replaced. Every row is judged where it lies.
+    with the added names are replaced. Every row is judged where it lies, but
+    for repeated rows of which only some are taken: those are numbered.
     """
+    repeated = not plan.where("part.taken > 0 OR closing_rows > 1").isEmpty()
+    plan = plan.select("__s", F.struct(*(c for c in plan.columns if c != "__s")).alias("__plan"))
     docs = with_keys(docs.drop("source_size", "target", "copies"), ranges)
-    more = F.coalesce(chosen(), F.lit(False)) | F.coalesce(F.col("__key") == F.col("closing"), F.lit(False))
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("__s")))
-            .withColumn("copies", F.least(F.col("epochs") + more.cast("int"), F.lit(most_epochs)))
-            .drop("__key", "__range", "__s", "epochs", "cut", "cut_range", "closing"))
+    docs = docs.join(plan, F.col("source").eqNullSafe(F.col("__s")))
+    at = lambda field: F.col(f"__plan.{field}")
+    same = lambda key: F.coalesce(F.col("__key") == key, F.lit(False))
+    before = F.coalesce(chosen(at("cut"), at("cut_range")), F.lit(False))
+    docs = docs.withColumn("__more", (before | same(at("closing"))).cast("int"))
+    if repeated:
+        # Of equal rows at the end only some are taken: 1 of those that close the gap, as many as fit of the others.
+        wanted = F.when(same(at("closing")), 1).when(same(at("part.key")), at("part.taken")).otherwise(0)
+        docs = docs.withColumn("__wanted", F.when(before, 0).otherwise(wanted))
+        turn = F.row_number().over(Window.partitionBy("__s", "__key").orderBy("__range"))
+        ends = docs.where("__wanted > 0").withColumn("__more", (turn <= F.col("__wanted")).cast("int"))
+        docs = docs.where("__wanted = 0").unionByName(ends).drop("__wanted")
+    return (docs.withColumns({"source_size": at("source_size"), "target": at("target"),
+                              "copies": F.least(at("epochs") + F.col("__more"), F.lit(most_epochs))})
+            .drop("__key", "__range", "__s", "__plan", "__more"))
 
 
 def measured(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ puts the displaced documents where they fit best. Good groups survive intact.
 Documents are spread at random over blocks that fit in memory. Several islands
 pack each block on their own, in separate tasks. Between rounds each island
 hands its best packing to its neighbour, then the best one of the block wins.
-Only documents longer than a sequence are cut.
+The emptiest sequences of all blocks are packed again together, until they fit
+into one block. Only documents longer than a sequence are cut.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,11 @@ ROUNDS = 2
 POPULATION = 4
 GENERATIONS = 8
 SEED = 11
+# One of so many of a block's sequences, the emptiest ones, is packed again with those of other blocks.
+LOOSE_SHARE = 8
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PACKINGS = "block int, island int, lengths array<int>, bins array<int>"
+PACKINGS = "block int, island int, lengths array<int>, bins array<long>"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> DataFrame:
@@ -148,32 +152,28 @@ def evolve(lengths: list[int], elites: list[list[int]], rng: np.random.Generator
     return max(population, key=Packing.fitness)
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE, block_pieces: int = BLOCK_PIECES) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, the place in that sequence.
+def packed_blocks(pieces: DataFrame, blocks: int, turn: int, capacity: int) -> DataFrame:
+    """``pieces`` with ``sequence_id``, ``offset`` and whether their sequence is ``__loose``: among its block's emptiest.
 
-    A piece is a row with its ``length``, from 1 to ``capacity``. Sequence
-    numbers are unique but not consecutive. NULL ids and repeated rows are
-    packed like any others; columns with the added names are replaced. An empty
-    input gives no rows.
+    ``pieces`` has an ``__item`` number and, unless NULL, the sequence ``__old`` it lies in. Such sequences stay in
+    one block and are an elite from the start, so the result never has more of them.
     """
-    pieces = pieces.drop("sequence_id", "offset", "block", "item")
-    blocks = -(-max(pieces.count(), 1) // block_pieces)
-    pieces = saved(pieces.withColumn("item", F.monotonically_increasing_id()).withColumn(
-        "block", F.pmod(F.xxhash64(F.lit(SEED), "item"), F.lit(blocks)).cast("int")), "pack-pieces")
+    pieces = pieces.withColumn("__block", F.pmod(F.xxhash64(
+        F.lit(SEED), F.coalesce("__old", "__item")), F.lit(blocks)).cast("int"))
 
     def island(keys, rows):
         block, number = (k.as_py() for k in keys)
         lengths = rows.column("lengths")[0].as_py()
-        elites = sorted(b for b in rows.column("bins").to_pylist() if b)
-        best = evolve(lengths, elites, np.random.default_rng([SEED, block, number, len(elites)]), capacity)
+        elites = sorted(np.unique(b, return_inverse=True)[1].tolist() for b in rows.column("bins").to_pylist() if b)
+        best = evolve(lengths, elites, np.random.default_rng([SEED, turn, block, number, len(elites)]), capacity)
         return pa.table({"block": pa.array([block], pa.int32()), "island": pa.array([number], pa.int32()),
                          "lengths": pa.array([lengths], pa.list_(pa.int32())),
-                         "bins": pa.array([best.numbers()], pa.list_(pa.int32()))})
+                         "bins": pa.array([best.numbers()], pa.list_(pa.int64()))})
 
     def placed(keys, rows, best):
         # Among the islands' packings the one with the fewest sequences wins.
         numbers = np.array(min(best.column("bins").to_pylist(), key=lambda b: (max(b), b)), np.int64)
-        rows = rows.sort_by("item")
+        rows = rows.sort_by("__item")
         lengths = rows.column("length").to_numpy()
         order = np.argsort(numbers, kind="stable")
         ends = np.cumsum(lengths[order])
@@ -181,23 +181,53 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE, block_pieces: int = BLOCK_
         first = np.append(True, np.diff(numbers[order]) > 0)
         offset = np.empty_like(starts)
         offset[order] = starts - np.maximum.accumulate(np.where(first, starts, 0))
-        return (rows.drop_columns(["item", "block"])
-                .append_column("sequence_id", pa.array((keys[0].as_py() << 32) + numbers))
-                .append_column("offset", pa.array(offset)))
-
-    packings = pieces.groupBy("block").agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("item", "length"))), lambda p: p["length"].cast("int")).alias("lengths"))
-    packings = packings.select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
-                               "lengths", F.array().cast("array<int>").alias("bins"))
-    for turn in range(ROUNDS):
-        if turn:
+        filled = np.bincount(numbers, lengths)
+        emptiest = np.argsort(filled, kind="stable")[:max(len(filled) // LOOSE_SHARE, 1)]
+        loose = np.isin(numbers, emptiest[filled[emptiest] < capacity])
+        return (rows.drop_columns(["__item", "__old", "__block"])
+                .append_column("sequence_id", pa.array((turn << 56) + (keys[0].as_py() << 32) + numbers))
+                .append_column("offset", pa.array(offset)).append_column("__loose", pa.array(loose)))
+
+    packings = pieces.groupBy(F.col("__block").alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("__item", "length", "__old"))).alias("items"))
+    packings = packings.select(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
+        F.transform("items", lambda p: p["length"].cast("int")).alias("lengths"),
+        F.filter(F.transform("items", lambda p: p["__old"]), lambda old: old.isNotNull()).alias("bins"))
+    for number in range(ROUNDS):
+        if number:
             # Every island goes on with its own best packing and its neighbour's.
             packings = packings.withColumn("island", F.explode(F.array(
                 "island", (F.col("island") + 1) % ISLANDS)))
         packings = saved(packings.groupBy("block", "island").applyInArrow(island, PACKINGS), "pack-islands")
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name not in ("item", "block"))
-    return pieces.groupBy("block").cogroup(packings.groupBy("block")).applyInArrow(
-        placed, f"{kept}, sequence_id long, offset long")
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema
+                     if f.name not in ("__item", "__old", "__block"))
+    return pieces.groupBy("__block").cogroup(packings.groupBy("block")).applyInArrow(
+        placed, f"{kept}, sequence_id long, offset long, __loose boolean")
+
+
+def pack(pieces: DataFrame, capacity: int = SEQUENCE, block_pieces: int = BLOCK_PIECES) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, the place in that sequence.
+
+    A piece is a row with its ``length``, from 1 to ``capacity``. Sequence
+    numbers are unique but not consecutive. NULL ids and repeated rows are
+    packed like any others; columns with the added names are replaced. An empty
+    input gives no rows.
+    """
+    numbered = {"__item": F.monotonically_increasing_id(), "__old": F.lit(None).cast("long")}
+    pieces = saved(pieces.drop("sequence_id", "offset").withColumns(numbered), "pack-pieces")
+    count, turn, full = pieces.count(), 0, []
+    while count > block_pieces:
+        rows = saved(packed_blocks(pieces, -(-count // block_pieces), turn, capacity), "pack-sequences")
+        before, count = count, rows.where("__loose").count()
+        if 2 * count > before:
+            # Blocks of hardly more than a sequence are left as they are.
+            return reduce(DataFrame.unionByName, full, rows).drop("__loose")
+        full.append(rows.where("NOT __loose"))
+        loose = rows.where("__loose").withColumns({**numbered, "__old": F.col("sequence_id")})
+        pieces = saved(loose.drop("sequence_id", "offset", "__loose"), "pack-loose")
+        turn += 1
+    return reduce(DataFrame.unionByName, full, packed_blocks(pieces, 1, turn, capacity)).drop("__loose")
 
 
 def document_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

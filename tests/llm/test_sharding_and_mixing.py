@@ -53,6 +53,22 @@ def test_targets_and_taken_words(spark):
         assert abs(r.taken - r.target) <= 13
 
 
+def test_repeated_rows_are_taken_as_often_as_they_fit(spark):
+    # One source holds the same row 500 times; its target lies amid them.
+    rows = [(1, "w " * 20, "a")] * 500 + [(k, "w " * 10, s) for s in "bc" for k in range(2, 202)]
+    docs = saved(mixing.measured(spark.createDataFrame(rows, "doc_id long, text string, source string")), "mix-test")
+    got = mixing.mix(docs, mixing.mix_plan(docs, most_epochs=1), most_epochs=1).groupBy("source").agg(
+        F.max("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.count("*").alias("rows")).collect()
+    assert {r.source: r.rows for r in got} == {"a": 500, "b": 200, "c": 200}
+    assert all(abs(r.taken - r.target) <= 20 for r in got)
+
+
+def test_columns_with_the_names_of_the_plan_stay(spark, odd):
+    clashing = mixing.measured(odd).drop("text").withColumns({c: F.lit(5) for c in ("epochs", "cut", "cut_range", "closing", "part", "s", "rest")})
+    got = mixing.mix(clashing, mixing.mix_plan(clashing))
+    assert got.count() == odd.count() and {r.epochs + r.cut + r.closing for r in got.collect()} == {15}
+
+
 def test_odd_and_empty_tables_are_mixed(odd, empty):
     for docs in (odd, empty):
         rows = mixing.measured(docs).drop("text")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -97,6 +98,33 @@ def test_url_rules_take_the_longest_fit(spark):
         assert [got[k] for k in range(len(urls))] == want
 
 
+def test_url_rules_equal_trying_every_rule(spark):
+    rng = random.Random(8)
+    hosts = [".".join(rng.choice("abC") for _ in range(rng.randrange(1, 4))) for _ in range(30)]
+    urls = [f"{rng.choice(('http', ''))}://{rng.choice(hosts)}{rng.choice(('', '/', '/a', '/a/b?c', '#x', '?/a'))}" for _ in range(400)]
+    rules = [(rng.choice(("allow", "block")), host, path) for host in {h.lower() for h in hosts[:12]} for path in ("/", "/a", "/a/b")]
+
+    def by_hand(url):
+        rest = url[url.index("://") + 3:]
+        host = re.match("[^/?#]*", rest)[0]
+        path = re.match("[^?#]*", rest[len(host):])[0]
+        host = host.lower()
+        fits = [(len(h + p), len(h), h + p, v) for v, h, p in rules if ("." + host).endswith("." + h) and path.startswith(p)]
+        return (host, path, *(max(fits)[2:] if fits else (None, "allow")))
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge(pages, rules, range_pages=50).collect()}
+    assert got == {k: by_hand(u) for k, u in enumerate(urls)}
+
+
+def test_url_rules_on_odd_and_empty_tables(odd, empty):
+    # The texts stand for URLs here; columns named as the operator's own ones stay.
+    clashing = odd.withColumns({"range": F.lit(3), "key": F.lit(4)})
+    got = url_rules.judge(clashing, url_rules.RULES, "text", range_pages=3).collect()
+    assert len(got) == odd.count() and {(r.host, r.verdict, r.range, r.key) for r in got} == {("", "allow", 3, 4)}
+    assert url_rules.judge(empty, url_rules.RULES, "text").count() == 0
+
+
 def test_packing_covers_every_token_once(odd, empty):
     pieces = saved(packing.token_pieces(odd, tokenizer()), "test-pieces")
     rows = packing.pack(pieces, block_pieces=5).collect()
@@ -115,6 +143,15 @@ def test_packing_covers_every_token_once(odd, empty):
     assert packing.pack(packing.token_pieces(empty, tokenizer())).count() == 0
 
 
+def test_emptiest_sequences_of_all_blocks_are_merged(spark):
+    # Ten pieces fill a sequence, so blocks of other sizes leave part-filled ones.
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(10).cast("long").alias("length"), F.lit("x").alias("block"))
+    got = packing.pack(rows, capacity=100, block_pieces=130)
+    assert got.columns == ["doc_id", "length", "block", "sequence_id", "offset"]
+    found = got.groupBy("sequence_id").agg(F.sort_array(F.collect_list("offset")).alias("places")).collect()
+    assert [r.places for r in found] == [list(range(0, 100, 10))] * 100
+
+
 def test_token_totals_follow_changes_and_repeated_commits(spark, odd, scratch):
     docs = saved(token_counts.with_tokens(odd, tokenizer()), "test-tokens")
     old, new = docs.where("doc_id = 1"), docs.where("doc_id = 1").withColumn("tokens", F.lit(100).cast("long"))
