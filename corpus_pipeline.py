@@ -4,6 +4,11 @@ Toxic and poor documents go, one document of every family of near copies stays,
 sources are mixed to their target weights, and the result is packed. Every
 stage is a function of (spark, docs, data_folder); its result is written as
 Parquet and read back as the next stage's documents.
+
+Stages take NULLs in any column. A NULL or empty text is judged by what the
+models make of no words at all, is no near copy of anything, is taken by the mix
+without adding to it, and is packed as its end mark alone. Of repeated rows the
+near-copy stage keeps one. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,18 +23,21 @@ from kennel.llm.corpus import read_documents, read_labels, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents whose toxicity stays below the threshold."""
     machine = toxicity.train(docs, read_labels(spark, root, "toxic"))
     scored = toxicity.with_toxicity(docs, machine, score="__score")
     return scored.where(F.col("__score") < toxicity.THRESHOLD).drop("__score")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents whose quality reaches the threshold."""
     network = quality.train(docs, read_labels(spark, root, "quality"))
     scored = quality.with_quality(docs, network, score="__score")
     return scored.where(F.col("__score") >= quality.THRESHOLD).drop("__score")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The first document of every family of near copies."""
     return near_copies.one_of_each(docs)
 
 
@@ -42,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The token pieces of all documents with their places in sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     return packing.pack(saved(packing.token_pieces(docs, path), "token-pieces"))
 
