@@ -228,6 +228,12 @@ def input_overview(inputs: PetInputs) -> DataFrame:
     return out
 
 
+def gate_column_nulls(inputs: PetInputs) -> DataFrame:
+    """``input_overview`` as one row per gate column: (table_name, column_name, rows, nulls)."""
+    return input_overview(inputs).select("table_name", F.col("gate_column").alias("column_name"), "rows",
+                                         F.col("violations").alias("nulls"))
+
+
 def registry_type_normalisation(registry: DataFrame) -> DataFrame:
     """Each raw pet_type spelling with its folded form, rows, distinct pets and sibling spellings.
 

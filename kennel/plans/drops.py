@@ -127,14 +127,20 @@ def file_gate_counts(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("gate_null")).cast("long").alias("violations"))
 
 
+# Names of failed files are broadcast up to this number, some 100 MB.
+BROADCAST_FILES = 1_000_000
+
+
 def lines_of_passed_files(parsed: DataFrame, counts: DataFrame) -> DataFrame:
-    """Parsed lines of files without gate violations.
+    """Parsed lines of files without gate violations, where they lie.
 
-    Failed files are anti-joined; files holding more than the per-task
-    budget of lines are salted, using the per-file counts already at hand.
+    The names of failed files are broadcast, which keeps the lines' order. If
+    there are very many, both sides are shuffled instead, files with more lines
+    than a task should take are salted, and the result is checkpointed, so that
+    its order is fixed as well.
     """
-    spark = parsed.sparkSession
     failed = counts.where(F.col("violations") > 0).select("drop_file")
-    hot = hot_keys_from_counts(spark, counts, ["drop_file"], "rows")
-    return salted_join(parsed, failed, "drop_file", "left_anti", hot=hot)
-
+    if failed.count() <= BROADCAST_FILES:
+        return parsed.join(F.broadcast(failed), "drop_file", "left_anti")
+    hot = hot_keys_from_counts(parsed.sparkSession, counts, ["drop_file"], "rows")
+    return salted_join(parsed, failed, "drop_file", "left_anti", hot=hot).checkpoint()

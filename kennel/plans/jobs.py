@@ -23,8 +23,9 @@ from kennel.plans.drops import file_gate_counts, lines_of_passed_files
 from kennel.session import fresh_path
 from kennel.schemas import CONSOLIDATED_SCHEMA, GATE_COLUMNS, REGISTRY_COLUMNS
 from kennel.sources.csv_files import read_csv_lossless, read_csv_typed, write_csv, write_csv_lossless
-from kennel.sources.drops import (ACTIVITY_FEED, HEALTH_FEED, REGISTRY_FEED, parsed_drop_lines,
-                                  rows_from_values)
+from kennel.sources.client_files import parsed_feeds, read_data_lines
+from kennel.sources.drops import (ACTIVITY_FEED, FEEDS, HEALTH_FEED, REGISTRY_FEED,
+                                  parsed_drop_lines, rows_from_values)
 from kennel.sources.tables import PetInputs
 
 # Number of CSV part files the nightly export is spread over. Large exports
@@ -152,33 +153,50 @@ def nightly_day_report(inputs: PetInputs, run_date: dt.date, out_base: str) -> D
             .select("run_date", "series", "category", "value"))
 
 
-def drop_files_report_job(lines: DataFrame, registry: DataFrame, out_root: str,
-                          export_files: int | None = None) -> DataFrame:
-    """Consolidated table built from drop files that pass their gate.
+def _report_of_passed_files(parsed: DataFrame, registry: DataFrame, paths: ReportPaths,
+                            export_files: int | None) -> tuple[DataFrame, DataFrame]:
+    """Publish the report of stored ``parsed`` lines whose file passes its gate; returns detail and figures.
 
     Registry = the registry table plus rows of passed registry files; logs =
-    rows of passed activity and health files. The lines are split once and
-    checkpointed; the per-file gate counts decide which files pass. The
-    passed lines are checkpointed as well, since the consolidated join deals
-    a hot pet's rows by their place in the input, which must be the same when
-    a task is repeated. Writes the rejected-file list, the detail, a headed
-    CSV export and the report datasets.
+    rows of passed activity and health files. The lines must be stored, since
+    the consolidated join deals a hot pet's rows by their place in the input,
+    which must be the same when a task is repeated.
     """
-    paths = ReportPaths(out_root)
-    parsed = parsed_drop_lines(lines).checkpoint()
     counts = file_gate_counts(parsed).checkpoint()
     (counts.where(F.col("violations") > 0).select("drop_file", "feed", "violations")
      .write.mode("overwrite").parquet(paths.rejected))
-    passed = lines_of_passed_files(parsed, counts).checkpoint()
-    activities = rows_from_values(passed, ACTIVITY_FEED).drop("drop_file", "line_no")
-    health = rows_from_values(passed, HEALTH_FEED).drop("drop_file", "line_no")
-    new_registry = rows_from_values(passed, REGISTRY_FEED).select(*REGISTRY_COLUMNS)
-    inputs = PetInputs(activities, health, registry.select(*REGISTRY_COLUMNS)
-                       .unionByName(new_registry))
+    passed = lines_of_passed_files(parsed, counts)
+    rows = {spec.name: rows_from_values(passed, spec) for spec in FEEDS.values()}
+    inputs = PetInputs(rows[ACTIVITY_FEED.name], rows[HEALTH_FEED.name], registry.select(*REGISTRY_COLUMNS)
+                       .unionByName(rows[REGISTRY_FEED.name].select(*REGISTRY_COLUMNS)))
     detail = write_detail(consolidate_log(unified_log(inputs), inputs.registry), paths.detail)
     write_csv(detail, paths.export, export_files)
-    publish_report(detail, paths)
-    return detail
+    return detail, publish_report(detail, paths)
+
+
+def drop_files_report_job(lines: DataFrame, registry: DataFrame, out_root: str,
+                          export_files: int | None = None) -> DataFrame:
+    """Consolidated table built from drop files that pass their gate.
+
+    The lines are split once and checkpointed; the per-file gate counts decide
+    which files pass. Writes the rejected-file list, the detail, a headed CSV
+    export and the report datasets.
+    """
+    parsed = parsed_drop_lines(lines).checkpoint()
+    return _report_of_passed_files(parsed, registry, ReportPaths(out_root), export_files)[0]
+
+
+def csv_drop_report_job(registry: DataFrame, root_uri: str, out_root: str,
+                        export_files: int | None = None) -> DataFrame:
+    """The report's figures, straight from a storage folder of client CSV files.
+
+    Files lie under ``root_uri`` in a folder named after their feed. Each is
+    gated on its feed's required column; what is written, and how, is as in
+    ``drop_files_report_job``.
+    """
+    spark = registry.sparkSession
+    parsed = parsed_feeds(read_data_lines(spark, root_uri)).checkpoint()
+    return _report_of_passed_files(parsed, registry, ReportPaths(out_root), export_files)[1]
 
 
 def ingest_validated(spark, root_uri: str, filenames: dict[str, str] | None = None) -> DataFrame:

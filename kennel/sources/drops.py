@@ -120,11 +120,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def rows_from_values(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed ``spec`` rows (drop_file, line_no, declared columns) from lines
-    that already carry their unquoted ``values``."""
+    """Typed ``spec`` rows (drop_file, line_no if known, declared columns) from
+    lines that already carry their unquoted ``values``."""
     values = typed_values(F.col("values"), spec)
+    place = [c for c in ("drop_file", "line_no") if c in parsed.columns]
     return (parsed.where(F.col("feed") == spec.name)
-            .select("drop_file", "line_no", *[v.alias(k) for k, v in values.items()]))
+            .select(*place, *[v.alias(k) for k, v in values.items()]))
 
 
 def drop_rows(lines: DataFrame, spec: FeedSpec) -> DataFrame:

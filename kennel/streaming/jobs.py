@@ -9,6 +9,7 @@ query stored under ``out``.
 * ``run_drop_ingest``: drop files gated one by one; rows of passed activity
   and health files are cleaned and appended to the unified log, failed files
   are recorded.
+* ``run_csv_ingest``: the same straight from the client's CSV files.
 * ``run_gate_monitor``: every landed drop file's gate result, once per file.
 * ``run_entries_by_month``: monthly counts per label, a stateful aggregate
   whose complete result is rewritten after each micro-batch.
@@ -34,6 +35,7 @@ from pyspark.sql import types as T
 from kennel.functions.cleaning import year_month
 from kennel.plans.consolidate import SOURCE_ACTIVITY, SOURCE_HEALTH, clean_log, stack_logs
 from kennel.plans.drops import drop_gate_results, file_gate_counts, lines_of_passed_files
+from kennel.sources.client_files import data_lines, parsed_feeds, raw_line_stream
 from kennel.sources.drops import ACTIVITY_FEED, HEALTH_FEED, parsed_drop_lines, rows_from_values
 from kennel.streaming.landing import (ACTIVITY_STREAM_SCHEMA, HEALTH_STREAM_SCHEMA,
                                       drop_file_stream, log_stream, read_batches,
@@ -46,6 +48,9 @@ INGESTED_SCHEMA = T.StructType([
     T.StructField("duration_minutes", T.StringType()), T.StructField("issue", T.StringType()),
     T.StructField("resolution", T.StringType()),
 ])
+# CSV files carry no line numbers.
+CSV_INGESTED_SCHEMA = T.StructType([f for f in INGESTED_SCHEMA if f.name != "line_no"])
+LOG_FEEDS = (ACTIVITY_FEED.name, HEALTH_FEED.name)
 REJECTED_SCHEMA = T.StructType([
     T.StructField("drop_file", T.StringType()), T.StructField("feed", T.StringType()),
     T.StructField("violations", T.LongType()),
@@ -62,32 +67,51 @@ ENTRY_KEY = ["source", "pet_id", "date", "activity_type", "duration_minutes", "i
 
 # Drop files ------------------------------------------------------------------
 
-def _ingest_batch(out: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        logs = batch.where(F.col("feed").isin(ACTIVITY_FEED.name, HEALTH_FEED.name))
-        parsed = parsed_drop_lines(logs).persist()
-        counts = file_gate_counts(parsed).persist()
-        passed = lines_of_passed_files(parsed, counts)
-        activities = rows_from_values(passed, ACTIVITY_FEED).withColumn(
-            "source", F.lit(SOURCE_ACTIVITY))
-        health = (rows_from_values(passed, HEALTH_FEED)
-                  .withColumnRenamed("visit_date", "date")
-                  .withColumn("source", F.lit(SOURCE_HEALTH)))
-        rows = clean_log(activities.unionByName(health, allowMissingColumns=True))
-        write_batch(rows.select(*INGESTED_SCHEMA.fieldNames()), f"{out}/log", batch_id)
-        write_batch(counts.where(F.col("violations") > 0).select(*REJECTED_SCHEMA.fieldNames()),
-                    f"{out}/rejected", batch_id)
-        counts.unpersist()
-        parsed.unpersist()
-    return handle
+def _store_passed(parsed: DataFrame, out: str, batch_id: int, columns: list[str]) -> None:
+    """Gate a micro-batch's files, then store the cleaned rows of those that pass and list the others."""
+    parsed = parsed.persist()
+    counts = file_gate_counts(parsed).persist()
+    passed = lines_of_passed_files(parsed, counts)
+    activities = rows_from_values(passed, ACTIVITY_FEED).withColumn("source", F.lit(SOURCE_ACTIVITY))
+    health = (rows_from_values(passed, HEALTH_FEED).withColumnRenamed("visit_date", "date")
+              .withColumn("source", F.lit(SOURCE_HEALTH)))
+    rows = clean_log(activities.unionByName(health, allowMissingColumns=True))
+    write_batch(rows.select(*columns), f"{out}/log", batch_id)
+    write_batch(counts.where(F.col("violations") > 0).select(*REJECTED_SCHEMA.fieldNames()),
+                f"{out}/rejected", batch_id)
+    counts.unpersist()
+    parsed.unpersist()
 
 
 def run_drop_ingest(spark: SparkSession, landing: str, checkpoint: str, out: str,
                     max_files: int = 50) -> None:
     """Gate newly landed activity and health drop files and append passed rows."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        logs = batch.where(F.col("feed").isin(*LOG_FEEDS))
+        _store_passed(parsed_drop_lines(logs), out, batch_id, INGESTED_SCHEMA.fieldNames())
+
     stream = drop_file_stream(spark, landing, max_files)
-    run_available(stream.writeStream.foreachBatch(_ingest_batch(out)), checkpoint,
-                  "drop_ingest")
+    run_available(stream.writeStream.foreachBatch(handle), checkpoint, "drop_ingest")
+
+
+def run_csv_ingest(spark: SparkSession, landing: str, checkpoint: str, out: str,
+                   max_files: int = 50) -> None:
+    """Gate newly landed client CSV files and append the cleaned rows of those that pass.
+
+    Files land under ``landing`` in a folder named after their feed; registry
+    files are left alone. A file belongs to one micro-batch as a whole, which
+    decides its gate before any of its rows are stored.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parsed_feeds(data_lines(batch, landing)).where(F.col("feed").isin(*LOG_FEEDS))
+        _store_passed(parsed, out, batch_id, CSV_INGESTED_SCHEMA.fieldNames())
+
+    stream = raw_line_stream(spark, landing, max_files)
+    run_available(stream.writeStream.foreachBatch(handle), checkpoint, "csv_ingest")
+
+
+def read_csv_ingested(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/log", CSV_INGESTED_SCHEMA).drop("batch_id")
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
