@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennel.plans import audits as A
 from kennel.plans import consolidate as C
+from kennel.plans import deliveries as V
+from kennel.plans import habits as H
 from kennel.plans import report as R
+from kennel.plans import revisions as N
 from kennel.plans import steps as P
 from kennel.plans import drops as D
 from kennel.plans import estimates as X
 from kennel.plans import jobs as J
 from kennel.plans import model as M
 from kennel.plans import usage as U
+from kennel.plans import visits as W
 from kennel.session import fresh_path
-from kennel.sources.tables import (read_activities, read_feed_lines, read_health, read_inputs,
-                                   read_registry)
+from kennel.sources.tables import (read_activities, read_collar_activities, read_drop_manifest,
+                                   read_feed_lines, read_health, read_inputs, read_registry)
 
 # Day reported by the one-day report when no day is given: the last day of
 # the service period.
@@ -422,3 +426,27 @@ def year_month_bucket(spark: SparkSession, root: str) -> DataFrame:
 
 def repartition_output(spark: SparkSession, root: str) -> DataFrame:
     return P.repartition_output(C.consolidate(read_inputs(spark, root)))
+
+
+def delivery_completeness_check(spark: SparkSession, root: str) -> DataFrame:
+    return V.delivery_completeness_check(read_feed_lines(spark, root), read_drop_manifest(spark, root))
+
+
+def registry_history(spark: SparkSession, root: str) -> DataFrame:
+    return V.registry_history(read_feed_lines(spark, root))
+
+
+def daily_report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return N.daily_report_revisions(read_inputs(spark, root, with_drop_date=True))
+
+
+def deduplicated_report(spark: SparkSession, root: str) -> DataFrame:
+    return N.deduplicated_report(read_inputs(spark, root))
+
+
+def activity_around_visits(spark: SparkSession, root: str) -> DataFrame:
+    return W.activity_around_visits(read_activities(spark, root), read_health(spark, root))
+
+
+def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return H.holdout_accuracy(read_collar_activities(spark, root), read_registry(spark, root))

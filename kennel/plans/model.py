@@ -95,15 +95,3 @@ def pet_type_from_activity(activities: DataFrame, registry: DataFrame) -> DataFr
          & (F.col("predicted_type") != F.col("registered_type"))
          & (confidence >= FLAG_CONFIDENCE)).alias("flagged"),
         "holdout")
-
-
-def holdout_accuracy(predictions: DataFrame) -> DataFrame:
-    """Accuracy on held-out labelled pets, beside the majority-type baseline."""
-    held = predictions.where(F.col("holdout") & F.col("registered_type").isNotNull())
-    per_type = held.groupBy("registered_type").agg(
-        F.count(F.lit(1)).alias("pets"),
-        F.count_if(F.col("predicted_type") == F.col("registered_type")).alias("right"))
-    return per_type.agg(
-        (F.sum("right") / F.sum("pets")).alias("accuracy"),
-        F.sum("pets").cast("long").alias("pets"),
-        (F.max("pets") / F.sum("pets")).alias("majority_baseline"))

@@ -27,6 +27,13 @@ FEED_LINES_SCHEMA = T.StructType([
 ])
 
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("drop_file", T.StringType()),
+    T.StructField("sent_bytes", T.LongType()),
+    T.StructField("sent_md5", T.StringType()),
+])
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -55,6 +62,16 @@ def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines", FEED_LINES_SCHEMA)
 
 
+def read_collar_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Activities recorded by pets' collars, with the columns of the activity log."""
+    return read_table(spark, root, "collar_activities", ACTIVITY_SCHEMA)
+
+
+def read_drop_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The sender's list of dropped files."""
+    return read_table(spark, root, "drop_manifest", MANIFEST_SCHEMA)
+
+
 @dataclass(frozen=True)
 class PetInputs:
     """The three inputs of the report job."""

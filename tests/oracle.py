@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("users", "pet_activities", "pet_health", "feed_lines")
+TABLES = ("users", "pet_activities", "pet_health", "feed_lines", "collar_activities", "drop_manifest")
 
 
 def duck_rows(root: str, sql: str) -> list[tuple]:
