@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kennel.plans import audits as A
 from kennel.plans import consolidate as C
@@ -24,15 +25,18 @@ from kennel.plans import drops as D
 from kennel.plans import estimates as X
 from kennel.plans import jobs as J
 from kennel.plans import model as M
+from kennel.plans import nightly as T
 from kennel.plans import usage as U
 from kennel.plans import visits as W
 from kennel.session import fresh_path
-from kennel.sources.tables import (read_activities, read_collar_activities, read_drop_manifest,
+from kennel.sources.tables import (PetInputs, read_activities, read_collar_activities, read_drop_manifest,
                                    read_feed_lines, read_health, read_inputs, read_registry)
 
 # Day reported by the one-day report when no day is given: the last day of
 # the service period.
 DEFAULT_RUN_DATE = dt.date(2024, 12, 31)
+# Jobs that are run again as nights arrive are run up to these nights, then up to the last one.
+REFRESH_NIGHTS = (dt.date(2022, 12, 31), dt.date(2023, 12, 31), None)
 
 
 def consolidate(spark: SparkSession, root: str) -> DataFrame:
@@ -450,3 +454,25 @@ def activity_around_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return H.holdout_accuracy(read_collar_activities(spark, root), read_registry(spark, root))
+
+
+def nightly_consolidated_refresh(spark: SparkSession, root: str) -> DataFrame:
+    inputs, store = read_inputs(spark, root, with_drop_date=True), fresh_path(spark, "consolidated-store")
+    for night in REFRESH_NIGHTS:
+        T.refresh_consolidated(inputs, store, night)
+    return T.read_refreshes(spark, store)
+
+
+def nightly_figures_refresh(spark: SparkSession, root: str) -> DataFrame:
+    inputs, store = read_inputs(spark, root, with_drop_date=True), fresh_path(spark, "figures-store")
+    for night in REFRESH_NIGHTS:
+        T.refresh_figures(inputs, store, night)
+    return T.read_figures(spark, store)
+
+
+def versioned_report_publish(spark: SparkSession, root: str, first_night: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
+    inputs, store = read_inputs(spark, root, with_drop_date=True), fresh_path(spark, "report-store")
+    early = F.col("drop_date") <= F.lit(first_night)
+    T.publish_report_version(PetInputs(inputs.activities.where(early), inputs.health.where(early), inputs.registry), store)
+    T.publish_report_version(inputs, store)
+    return T.read_report_versions(spark, store)
