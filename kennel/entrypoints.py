@@ -23,6 +23,7 @@ from kennel.plans import revisions as N
 from kennel.plans import steps as P
 from kennel.plans import drops as D
 from kennel.plans import estimates as X
+from kennel.plans import forecast as Q
 from kennel.plans import jobs as J
 from kennel.plans import model as M
 from kennel.plans import nightly as T
@@ -476,3 +477,15 @@ def versioned_report_publish(spark: SparkSession, root: str, first_night: dt.dat
     T.publish_report_version(PetInputs(inputs.activities.where(early), inputs.health.where(early), inputs.registry), store)
     T.publish_report_version(inputs, store)
     return T.read_report_versions(spark, store)
+
+
+def entries_as_registered(spark: SparkSession, root: str) -> DataFrame:
+    return V.entries_as_registered(read_feed_lines(spark, root))
+
+
+def figure_source_trace(spark: SparkSession, root: str) -> DataFrame:
+    return V.figure_source_trace(read_feed_lines(spark, root), read_registry(spark, root))
+
+
+def inactivity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return Q.inactivity_forecast(read_inputs(spark, root, with_drop_date=True))

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from kennel.functions.parsing import is_blank, strip_line_end
 from kennel.operators.skew import hot_keys_from_counts, salted_join
-from kennel.sources.drops import (ACTIVITY_FEED, HEALTH_FEED, REGISTRY_FEED, by_feed, data_lines, drop_rows, file_headers, gate_value,
-                                  line_problem, with_values)
+from kennel.plans.consolidate import SOURCE_ACTIVITY, SOURCE_HEALTH, clean_log
+from kennel.sources.drops import (ACTIVITY_FEED, HEALTH_FEED, LINE_PLACE, REGISTRY_FEED, FeedSpec, by_feed,
+                                  data_lines, drop_rows, file_headers, gate_value, line_problem,
+                                  rows_from_values, with_values)
 
 
 def _with_line_flags(lines: DataFrame) -> DataFrame:
@@ -144,3 +146,19 @@ def lines_of_passed_files(parsed: DataFrame, counts: DataFrame) -> DataFrame:
         return parsed.join(F.broadcast(failed), "drop_file", "left_anti")
     hot = hot_keys_from_counts(parsed.sparkSession, counts, ["drop_file"], "rows")
     return salted_join(parsed, failed, "drop_file", "left_anti", hot=hot).checkpoint()
+
+
+def passed_data_lines(lines: DataFrame, *specs: FeedSpec) -> DataFrame:
+    """Data lines, with their ``values``, of the feeds' files that pass their gate."""
+    parsed = data_lines(lines.where(F.col("feed").isin(*(s.name for s in specs))))
+    gate_null = by_feed(F.col("feed"), lambda s: gate_value(F.col("values"), s).isNull())
+    failed = parsed.where(gate_null).select("drop_file").distinct()
+    return parsed.join(failed, "drop_file", "left_anti")
+
+
+def log_entries(parsed: DataFrame, keep: tuple[str, ...] = LINE_PLACE) -> DataFrame:
+    """Lines of activity and health files, with their ``values``, as rows of the cleaned log with their ``source``."""
+    activities = rows_from_values(parsed, ACTIVITY_FEED, keep).withColumn("source", F.lit(SOURCE_ACTIVITY))
+    health = (rows_from_values(parsed, HEALTH_FEED, keep).withColumnRenamed("visit_date", "date")
+              .withColumn("source", F.lit(SOURCE_HEALTH)))
+    return clean_log(activities.unionByName(health, allowMissingColumns=True))

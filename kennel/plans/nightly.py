@@ -36,7 +36,7 @@ NO_OWNER = -1
 def new_nights(inputs: PetInputs, found: list, through: dt.date | None) -> tuple[DataFrame, dt.date | None]:
     """The cleaned log of the nights after the last version, up to ``through``, and the last of these nights."""
     log = unified_log(inputs, keep_drop_date=True)
-    if found:
+    if found and found[-1].through:
         log = log.where(F.col("drop_date") > F.lit(found[-1].through))
     if through:
         log = log.where(F.col("drop_date") <= F.lit(through))
@@ -50,7 +50,7 @@ def refresh_consolidated(inputs: PetInputs, root: str, through: dt.date | None =
     spark = inputs.registry.sparkSession
     found = versions(spark, root)
     log, last = new_nights(inputs, found, through)
-    if last is None:
+    if found and last is None:
         return
 
     def write(folder: str) -> None:
@@ -101,7 +101,7 @@ def refresh_figures(inputs: PetInputs, root: str, through: dt.date | None = None
     spark = inputs.registry.sparkSession
     found = versions(spark, root)
     log, last = new_nights(inputs, found, through)
-    if last is None:
+    if found and last is None:
         return
     facts = entry_facts(inputs, log=log, log_by=["year_month", "activity_type"], registry_by=["owner_id"])
     figures = facts.groupBy("year_month", "activity_type").agg(*_sketches(

@@ -119,11 +119,14 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return with_values(lines.where((F.col("line_no") > 1) & ~is_blank(text)))
 
 
-def rows_from_values(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed ``spec`` rows (drop_file, line_no if known, declared columns) from
-    lines that already carry their unquoted ``values``."""
+LINE_PLACE = ("drop_file", "line_no")
+
+
+def rows_from_values(parsed: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = LINE_PLACE) -> DataFrame:
+    """Typed ``spec`` rows (those of the ``keep`` columns that are there, then the
+    declared columns) from lines that already carry their unquoted ``values``."""
     values = typed_values(F.col("values"), spec)
-    place = [c for c in ("drop_file", "line_no") if c in parsed.columns]
+    place = [c for c in keep if c in parsed.columns]
     return (parsed.where(F.col("feed") == spec.name)
             .select(*place, *[v.alias(k) for k, v in values.items()]))
 

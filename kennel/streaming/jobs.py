@@ -33,10 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kennel.functions.cleaning import year_month
-from kennel.plans.consolidate import SOURCE_ACTIVITY, SOURCE_HEALTH, clean_log, stack_logs
-from kennel.plans.drops import drop_gate_results, file_gate_counts, lines_of_passed_files
+from kennel.plans.consolidate import clean_log, stack_logs
+from kennel.plans.drops import (drop_gate_results, file_gate_counts, lines_of_passed_files,
+                                log_entries)
 from kennel.sources.client_files import data_lines, parsed_feeds, raw_line_stream
-from kennel.sources.drops import ACTIVITY_FEED, HEALTH_FEED, parsed_drop_lines, rows_from_values
+from kennel.sources.drops import ACTIVITY_FEED, HEALTH_FEED, parsed_drop_lines
 from kennel.streaming.landing import (ACTIVITY_STREAM_SCHEMA, HEALTH_STREAM_SCHEMA,
                                       drop_file_stream, log_stream, read_batches,
                                       run_available, write_batch)
@@ -71,11 +72,7 @@ def _store_passed(parsed: DataFrame, out: str, batch_id: int, columns: list[str]
     """Gate a micro-batch's files, then store the cleaned rows of those that pass and list the others."""
     parsed = parsed.persist()
     counts = file_gate_counts(parsed).persist()
-    passed = lines_of_passed_files(parsed, counts)
-    activities = rows_from_values(passed, ACTIVITY_FEED).withColumn("source", F.lit(SOURCE_ACTIVITY))
-    health = (rows_from_values(passed, HEALTH_FEED).withColumnRenamed("visit_date", "date")
-              .withColumn("source", F.lit(SOURCE_HEALTH)))
-    rows = clean_log(activities.unionByName(health, allowMissingColumns=True))
+    rows = log_entries(lines_of_passed_files(parsed, counts))
     write_batch(rows.select(*columns), f"{out}/log", batch_id)
     write_batch(counts.where(F.col("violations") > 0).select(*REJECTED_SCHEMA.fieldNames()),
                 f"{out}/rejected", batch_id)

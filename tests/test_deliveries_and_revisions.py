@@ -10,11 +10,15 @@ import random
 from pyspark.sql import functions as F
 
 from builders import feed_lines, pet_inputs
-from kennel.plans.deliveries import delivery_completeness_check, registry_history
+from kennel.plans.corrections import correct_reordered_files, corrected_log
+from kennel.plans.deliveries import (delivery_completeness_check, entries_as_registered,
+                                     figure_source_trace, registry_history)
+from kennel.plans.drops import log_entries, passed_data_lines
 from kennel.plans.habits import holdout_accuracy
 from kennel.plans.revisions import daily_report_revisions, deduplicated_report
 from kennel.plans.visits import activity_around_visits
 from kennel.schemas import ACTIVITY_SCHEMA, REGISTRY_SCHEMA
+from kennel.sources.drops import ACTIVITY_FEED, HEALTH_FEED
 
 D = dt.date
 USERS = "owner_id,pet_id,owner_age_group,pet_type"
@@ -111,3 +115,58 @@ def test_habits_tell_types_of_unseen_pets(spark):
     assert got.accuracy > 0.95
     assert tuple(holdout_accuracy(activities.where("pet_id % 5 = 0"), registry).first())[2:] == (None, None)
     assert tuple(holdout_accuracy(activities.where("pet_id % 5 > 0"), registry).first())[2:] == (None, None)
+
+
+HEALTH = "pet_id,visit_date,issue,resolution"
+ACTIVITY = "pet_id,date,activity_type,duration_minutes"
+
+
+def landed(spark, files):
+    """Lines of {name: (day in January, feed, lines)}."""
+    lines = feed_lines(spark, {name: (feed, text) for name, (_, feed, text) in files.items()})
+    days = F.create_map(*(F.lit(x) for name, (day, *_) in files.items() for x in (name, dt.datetime(2023, 1, day))))
+    return lines.withColumn("received_at", days[F.col("drop_file")])
+
+
+def test_entries_get_the_registry_of_their_night(spark):
+    lines = landed(spark, {
+        "u1": (2, "users", [USERS, "1,10,66+,Dog", "2,10,,"]), "u2": (4, "users", [USERS, "1,10,66+,Cat", "3,11,66+,Fish"]),
+        "a1": (1, "pet_activities", [ACTIVITY, "10,2023-01-01,Walk,5"]), "a2": (2, "pet_activities", [ACTIVITY, "10,2023-01-01,Walk,5"]),
+        "h3": (3, "pet_health", [HEALTH, "11,2023-01-01,,"]), "a5": (5, "pet_activities", [ACTIVITY, "10,2023-01-01,,5", ",2023-01-01,x,5"])})
+    two, four = dt.datetime(2023, 1, 2), dt.datetime(2023, 1, 4)
+    assert rows(entries_as_registered(lines)) == sorted([
+        ("a1", 2, "activity", 10, ONE, "Walking", None, None, None, None), ("a2", 2, "activity", 10, ONE, "Walking", 2, None, None, two),
+        ("h3", 2, "health", 11, ONE, "Health", None, None, None, None), ("a5", 2, "activity", 10, ONE, "Health", 1, "66+", "Cat", four),
+        ("a5", 3, "activity", None, ONE, "x", None, None, None, None)], key=str)
+
+
+def test_figures_are_traced_to_their_files(spark):
+    lines = landed(spark, {
+        "u": (1, "users", [USERS, "2,10,66+,Dog"]), "h": (1, "pet_health", [HEALTH, "10,,,"]),
+        "a": (1, "pet_activities", [ACTIVITY, "10,2023-01-01,Walk,5", "10,2023-01-01,Walk,5", "99,2023-01-01,Walk,5"]),
+        "bad": (1, "pet_activities", [ACTIVITY, "10,2023-01-01,Walk,5", "10,,Walk,5"])})
+    registry = spark.createDataFrame([(1, 10, None, None), (1, 11, None, None), (1, None, None, None)], REGISTRY_SCHEMA)
+    assert rows(figure_source_trace(lines, registry)) == sorted([
+        ("entries_by_month", "2023-01", "a", 2, 4), ("entries_by_month", None, "h", 1, 2), ("entries_by_month", None, None, 0, 2),
+        ("entries_by_activity", "Walking", "a", 2, 4), ("entries_by_activity", "Health", "h", 1, 2),
+        ("entries_by_activity", None, None, 0, 2)], key=str)
+
+
+def test_reordered_files_are_read_by_their_headers(spark, scratch):
+    lines = landed(spark, {
+        "right": (1, "pet_activities", [ACTIVITY, "10,2023-01-01,Walk,5"]),
+        "swapped": (1, "pet_activities", ['"pet_id","date","duration_minutes","activity_type"\r', '10,2023-01-01,"5","Walk"\r', "10,2023-01-01,7"]),
+        "moved": (1, "pet_health", ["visit_date,pet_id,issue,resolution", "2023-01-01,10,a,b"]),
+        "broken": (1, "pet_activities", ["date,pet_id,activity_type,duration_minutes", "oops,2023-01-01,Walk,5"]),
+        "other": (1, "pet_activities", ["pet,date,activity_type,duration_minutes", "10,2023-01-01,Play,5"])})
+    stored = log_entries(passed_data_lines(lines, ACTIVITY_FEED, HEALTH_FEED)).select(
+        "drop_file", "line_no", "source", "pet_id", "date", "activity_type", "duration_minutes", "issue", "resolution")
+    # Read by its header, the broken file has no date and fails its gate.
+    assert {r.drop_file for r in stored.collect()} == {"right", "swapped", "other", "broken"}
+    want = sorted([
+        ("right", 2, "activity", 10, ONE, "Walking", "5", "", "", False), ("other", 2, "activity", 10, ONE, "Playing", "5", "", "", False),
+        ("swapped", 2, "activity", 10, ONE, "Walking", "5", "", "", True), ("swapped", 3, "activity", 10, ONE, "Health", "0", "", "", True),
+        ("moved", 2, "health", 10, ONE, "Health", "0", "a", "b", True)], key=str)
+    for _ in range(2):
+        correct_reordered_files(lines, scratch)
+        assert rows(corrected_log(spark, stored, scratch)) == want
