@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kennel.operators.skew import salted_join
+from kennel.operators.skew import hot_keys, rows_per_key, salted_join
+from kennel.session import ensure_checkpoint_dir
 
 
 def union_by_name(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -29,11 +30,16 @@ def left_join_preserving(registry: DataFrame, log: DataFrame, key: str,
     ``log_columns`` are the log's non-key columns, filled with NULL on
     padding rows. Registry rows with a NULL key never match and become
     padding rows directly, without entering any shuffle. ``hot`` is as in
-    ``salted_join``.
+    ``salted_join``. If hot keys must be found first, the log's rows per key are
+    counted and stored once; they also tell which registry rows have no entry.
     """
     reg_cols = [c for c in registry.columns if c != key]
+    log_keys = rows_per_key(log, [key])
+    if hot is True:
+        ensure_checkpoint_dir(log.sparkSession)
+        log_keys = log_keys.checkpoint()
+        hot = hot_keys(log, registry, [key], counts=log_keys)
     matched = salted_join(log, registry, key, hot=hot)
-    log_keys = log.select(key).where(F.col(key).isNotNull()).distinct()
     unmatched = (registry.where(F.col(key).isNotNull())
                  .join(log_keys, key, "left_anti")
                  .unionByName(registry.where(F.col(key).isNull())))

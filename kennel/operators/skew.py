@@ -74,19 +74,25 @@ def heavier_than_a_task(work: DataFrame, column: str, split_rows: int) -> list:
     return work.where(F.col(column) > max(split_rows, total / width)).collect()
 
 
+def rows_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys without NULLs and their number of ``rows``."""
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    return df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def hot_keys(big: DataFrame, small: DataFrame, keys: list[str],
-             split_rows: int | None = None) -> DataFrame | None:
+             split_rows: int | None = None, counts: DataFrame | None = None) -> DataFrame | None:
     """Keys whose join work is more than one task should do, with their bucket grid.
 
-    Returns None when no key is hot.
+    ``counts`` may hold the ``rows_per_key`` of ``big`` if they are stored; else
+    it is read twice. Returns None when no key is hot.
     """
     spark = big.sparkSession
     split_rows = split_rows or _conf_int(spark, SPLIT_ROWS_CONF, DEFAULT_SPLIT_ROWS)
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    left = big.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("l"))
-    right = small.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("r"))
+    left = (counts or rows_per_key(big, keys)).withColumnRenamed("rows", "l")
+    right = rows_per_key(small, keys).withColumnRenamed("rows", "r")
     work = (left.join(right, keys, "left")
             .withColumn("r", F.coalesce(F.col("r"), F.lit(0)))
             .withColumn("w", F.greatest(F.col("l"), F.col("l") * F.col("r"))))
