@@ -19,8 +19,6 @@ from kennel.llm.corpus import read_documents, saved, words
 
 # Words in a window; its inner windows have two.
 WINDOW = 5
-# Slices of the ids within which each document's neighbour is found.
-SLICES = 200
 
 
 def with_anchors(docs: DataFrame, text: str = "text", name: str = "anchors") -> DataFrame:
@@ -79,17 +77,14 @@ def previous_documents(ids: DataFrame) -> DataFrame:
 
     The next document is the one with the next lower ``doc_id``, and after the
     lowest (or a NULL) the highest. Documents with the same id are ordered by
-    digest; repeated rows count as one. The ids are cut into slices, so no task
-    sorts them all.
+    digest; repeated rows count as one. The ids are cut into slices, as many as
+    shuffles have partitions, so no task sorts them all.
     """
-    ids = saved(ids.groupBy("doc_id", "digest").agg(F.max("n_chars").alias("n_chars")), "fingerprint-ids")
-    bounds = ids.agg(F.percentile_approx("doc_id", [k / SLICES for k in range(1, SLICES)])).first()[0]
-    bounds = F.array(*map(F.lit, sorted(set(bounds or []), reverse=True))).cast("array<bigint>")
-    # Slices are numbered from the highest ids down; NULL ids are last.
-    ids = ids.withColumn("slice", F.when(F.col("doc_id").isNull(), SLICES).otherwise(
-        F.size(F.filter(bounds, lambda b: b >= F.col("doc_id")))))
-    own = F.struct("doc_id", "digest", "n_chars")
     order = [F.desc_nulls_last("doc_id"), F.asc("digest")]
+    # Written, so that a repeated task finds every id in its slice again.
+    ids = saved(ids.groupBy("doc_id", "digest").agg(F.max("n_chars").alias("n_chars"))
+                .repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "fingerprint-ids")
+    own = F.struct("doc_id", "digest", "n_chars")
     ids = ids.withColumn("before", F.lag(own).over(Window.partitionBy("slice").orderBy(*order)))
     rank = F.struct(F.coalesce(-F.col("doc_id"), F.lit(2 ** 63 - 1)), F.col("digest"))
     ends = ids.groupBy("slice").agg(F.max_by(own, rank).alias("end"))

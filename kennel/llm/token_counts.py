@@ -3,10 +3,10 @@
 Recounting a corpus after every delivery would read all of it. Instead each
 delivery is a batch of signed changes: an inserted document adds its tokens, a
 deleted one takes them away, and a revised one does both. A batch is summed to
-one row per group and written under its own number. Totals are the sum over all
+one row per group and written with its number. Totals are the sum over all
 batches.
 
-Committing a batch again replaces it, so a run that broke off or was sent
+Committing a batch again takes the place of the earlier attempt, so a run that broke off or was sent
 twice changes nothing.
 """
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from kennel.llm.tokens import encoder
 from kennel.session import fresh_path
 
 GROUP = ["source", "lang", "version"]
-DELTAS = "source string, lang string, version string, documents long, tokens long, batch long"
+DELTAS = "source string, lang string, version string, documents long, tokens long, batch long, attempt long"
 TOKENIZER = "word_bpe_49k.json"
 # Documents are delivered in so many parts, by id.
 PARTS = 10
@@ -52,22 +53,39 @@ def signed_changes(inserted: DataFrame | None = None, deleted: DataFrame | None
     return changes
 
 
+def committed(spark: SparkSession, path: str) -> DataFrame:
+    """The sums of every batch's latest attempt."""
+    try:
+        rows = spark.read.schema(DELTAS).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], DELTAS)
+    latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch", "attempt"])
+
+
 def commit(changes: DataFrame, path: str, batch: int) -> None:
-    """Write the sums of a batch of signed changes; an earlier commit of the same batch is replaced.
+    """Write the sums of a batch of signed changes; an earlier commit of the same batch no longer counts.
 
     NULL sources and languages are groups of their own, and NULL token counts
-    add a document without tokens.
+    add a document without tokens. The sums are one small file, which appears at
+    once, so totals read meanwhile are those from before or after.
     """
+    spark = changes.sparkSession
+    attempt = (committed(spark, path).where(F.col("batch") == batch).agg(F.max("attempt")).first()[0] or 0) + 1
     sums = changes.groupBy(*GROUP).agg(
         F.sum("sign").cast("long").alias("documents"),
         F.coalesce(F.sum(F.col("sign") * F.col("tokens")), F.lit(0)).cast("long").alias("tokens"))
-    sums.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch}")
+    # A group of nothing, so that a batch without changes takes the place of an earlier attempt as well.
+    nothing = spark.createDataFrame([(None, None, None, 0, 0)], sums.schema)
+    (sums.union(nothing).withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(attempt).cast("long")})
+     .repartition(1).write.mode("append").parquet(path))
 
 
 def totals(spark: SparkSession, path: str) -> DataFrame:
     """(source, lang, version, documents, tokens) over all committed batches, without emptied groups."""
-    rows = spark.read.schema(DELTAS).parquet(path)
-    return (rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    return (committed(spark, path).groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where((F.col("documents") != 0) | (F.col("tokens") != 0)))
 
 

@@ -1,5 +1,6 @@
 """Operators that judge, fingerprint, count or pack texts, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -87,6 +88,21 @@ def test_fingerprints_find_a_short_passage_in_long_texts(spark, scratch):
     assert got[3].fingerprint == "" and got[3].near_next == 0
 
 
+def test_edited_texts_take_the_beginning_of_the_next_document(spark, scratch):
+    rng = random.Random(6)
+    texts = {k: "".join(rng.choice("ab é🐾\n") for _ in range(rng.randrange(40))) for k in rng.sample(range(500), 60)} | {501: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    ids = sorted(texts, reverse=True)
+    want = {}
+    for doc, following in zip(ids, ids[1:] + ids[:1]):
+        text, other = texts[doc] or "", texts[following] or ""
+        cut = len(text) // 3
+        want[doc] = (len(text), hashlib.sha256((text[:len(text) - cut] + other[:cut]).encode()).hexdigest())
+    got = fingerprints.document_fingerprints(spark, scratch).collect()
+    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in got} == want and len(got) == len(want)
+
+
 def test_url_rules_take_the_longest_fit(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "a.example.org", "/")]
     urls = ["http://Example.ORG/es/1?x", "http://www.example.org/en/", "https://a.example.org/es/", "http://b.a.example.org/z",
@@ -160,6 +176,8 @@ def test_token_totals_follow_changes_and_repeated_commits(spark, odd, scratch):
         token_counts.commit(token_counts.signed_changes(deleted=docs.where("source = 'b'"), revised=(old, new)), scratch, 2)
     got = {(r.source, r.lang): (r.documents, r.tokens) for r in token_counts.totals(spark, scratch).collect()}
     assert got["a", "en"] == (2, 100) and not any(source == "b" for source, _ in got)
+    token_counts.commit(token_counts.signed_changes(docs.limit(0)), scratch, 2)
+    assert sum(r.documents for r in token_counts.totals(spark, scratch).collect()) == docs.count()
 
 
 def test_token_totals_of_several_deliveries_count_every_document_once(spark, scratch, monkeypatch):
