@@ -110,4 +110,5 @@ def test_report_joins_stored_lines_in_a_fixed_order(spark, scratch, monkeypatch)
         assert J.drop_files_report_job(lines, registry, scratch).count() == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    # Names of failed files may be broadcast; that leaves the lines in place.
+    assert len(plans) == 2 and not any("Exchange" in plan.replace("BroadcastExchange", "") for plan in plans)
