@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import types as T
 
 DOCS = "doc_id long, text string, lang string, source string, shard int"
 # Made up for the tests: NULLs, empty and repeated texts, repeated rows, and an extra column
