@@ -8,6 +8,7 @@ from collections import Counter
 from builders import GOLDEN_ACTIVITIES, GOLDEN_HEALTH, GOLDEN_REGISTRY, pet_inputs
 from kennel.plans import jobs as J
 from kennel.plans.consolidate import consolidate
+from kennel.sources import csv_files
 
 
 def rows(df):
@@ -84,3 +85,18 @@ def test_line_breaks_and_every_marker_survive_exports(spark, scratch):
     assert "limps\nagain" in {r.issue for r in plain.collect()}
     back = J.lossless_csv_export(inputs, os.path.join(scratch, "lossless"))
     assert rows(back) == rows(consolidate(inputs))
+
+
+def test_large_exports_are_read_and_written_in_pieces(spark, scratch, monkeypatch):
+    inputs = pet_inputs(spark, GOLDEN_REGISTRY, GOLDEN_ACTIVITIES, GOLDEN_HEALTH)
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 2)
+    path = os.path.join(scratch, "lossless")
+    assert rows(J.lossless_csv_export(inputs, path)) == rows(consolidate(inputs))
+    for part in glob.glob(os.path.join(path, "part-*")):
+        with open(part, encoding="utf-8") as f:
+            assert len(f.readlines()) <= 3
+    # Stored pieces are merged without a shuffle; a table in one piece still gives two files.
+    merged = csv_files.in_files(spark.range(0, 100, 1, 6), 2)
+    assert merged.rdd.getNumPartitions() == 2
+    assert "Exchange" not in merged._jdf.queryExecution().toString()
+    assert csv_files.in_files(spark.range(0, 100, 1, 1), 2).rdd.getNumPartitions() == 2
