@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kennel.schemas import ACTIVITY_SCHEMA, HEALTH_SCHEMA
+from kennel.session import few_listing_tasks
 from kennel.sources.tables import FEED_LINES_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -70,9 +71,11 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 
 def run_available(query_builder, checkpoint: str, name: str):
     """Start a query that processes everything available, then stops."""
-    query = (query_builder.option("checkpointLocation", checkpoint)
-             .queryName(name).trigger(availableNow=True).start())
-    query.awaitTermination()
+    # Each micro-batch lists its files again.
+    with few_listing_tasks(SparkSession.active()):
+        query = (query_builder.option("checkpointLocation", checkpoint)
+                 .queryName(name).trigger(availableNow=True).start())
+        query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
     return query
