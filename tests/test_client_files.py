@@ -9,10 +9,12 @@ from builders import GOLDEN_REGISTRY
 from kennel.plans.audits import gate_column_nulls
 from kennel.plans.jobs import csv_drop_report_job
 from kennel.schemas import REGISTRY_SCHEMA
-from kennel.sources.client_files import read_data_lines, scan_feed
+from kennel.session import LISTING_TASKS
+from kennel.sources.client_files import raw_line_stream, read_data_lines, scan_feed
 from kennel.sources.csv_files import read_inputs_from_uri
 from kennel.sources.drops import ACTIVITY_FEED, HEALTH_FEED
 from kennel.streaming.jobs import read_csv_ingested, read_rejected, run_csv_ingest
+from kennel.streaming.landing import run_available
 
 D = dt.date
 HEALTH = 'pet_id,visit_date,issue,resolution'
@@ -115,3 +117,25 @@ def test_inputs_by_uri(spark, scratch, drops):
     assert inputs.activities.columns == ACTIVITY_FEED.names
     assert {tuple(r) for r in gate_column_nulls(inputs).collect()} == {
         ("pet_activities", "date", 5, 1), ("pet_health", "pet_id", 1, 0), ("users", "pet_id", 0, 0)}
+
+
+def most_tasks(spark, group):
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return max(s.numTasks for s in stages if s)
+
+
+def test_tasks_that_list_files_do_not_grow_with_them(spark, scratch):
+    for k in range(LISTING_TASKS + 20):
+        put(scratch, f"in/pet_health/{k}/1.csv", HEALTH, f"{k},2023-01-02,,")
+    seen = []
+    stream = raw_line_stream(spark, f"{scratch}/in", 1000)
+    query = run_available(stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())), f"{scratch}/ckpt", "listing")
+    assert seen == [2 * (LISTING_TASKS + 20)]
+    assert 1 < most_tasks(spark, str(query.runId)) <= LISTING_TASKS
+    spark.sparkContext.setJobGroup("listed-files", "")
+    try:
+        read_data_lines(spark, f"{scratch}/in")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 1 < most_tasks(spark, "listed-files") <= LISTING_TASKS
