@@ -7,7 +7,7 @@ import pytest
 
 from builders import GOLDEN_REGISTRY
 from kennel.plans.audits import gate_column_nulls
-from kennel.plans.jobs import csv_drop_report_job
+from kennel.plans.jobs import csv_drop_report_job, ingest_validated
 from kennel.schemas import REGISTRY_SCHEMA
 from kennel.session import LISTING_TASKS
 from kennel.sources.client_files import raw_line_stream, read_data_lines, scan_feed
@@ -139,3 +139,11 @@ def test_tasks_that_list_files_do_not_grow_with_them(spark, scratch):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 1 < most_tasks(spark, "listed-files") <= LISTING_TASKS
+
+
+def test_csv_inputs_are_parsed_once_for_gates_and_join(spark, scratch, drops):
+    os.remove(f"{drops}/pet_activities/2.csv")
+    names = {"pet_activities": "pet_activities", "pet_health": "pet_health", "users": "users"}
+    table = ingest_validated(spark, f"file://{drops}", names)
+    assert sorted((r.pet_id, r.activity_type, r.pet_type) for r in table.collect()) == [(10, "Walking", "Dog"), (10, "Walking", "Dog")]
+    assert not any(name.endswith(".csv") for name in table.inputFiles())
