@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kennel.functions.cleaning import HEALTH_LABEL, numeric_minutes
 from kennel.operators.metrics import distinct_count
+from kennel.operators.skew import width_for
 from kennel.plans.consolidate import SOURCE_HEALTH, entry_facts, unified_log
 from kennel.sources.tables import PetInputs
 
@@ -318,14 +319,15 @@ def activity_streaks(activities: DataFrame) -> DataFrame:
     """Per pet: distinct active days and its longest run of consecutive days.
 
     Raw activity rows with a pet and a date count, whatever their label. The
-    log is first reduced to distinct (pet, day) with a map-side partial
-    aggregate, so a pet's window holds at most its number of calendar days
-    however many rows it logs. Within a run a day minus its rank among the
+    log is first reduced to distinct (pet, day), dealt by both, so a pet's
+    window holds at most its number of calendar days however many rows it logs. Within a run a day minus its rank among the
     pet's days is constant, so runs are a grouping on that value; the longest
     run wins, the earliest one on ties.
     """
+    width = width_for(activities)
     days = (activities.where(F.col("pet_id").isNotNull() & F.col("date").isNotNull())
-            .select("pet_id", "date").distinct())
+            .select("pet_id", "date").repartition(width, "pet_id", "date").distinct())
+    days = days.repartition(width, "pet_id")
     rank = F.row_number().over(Window.partitionBy("pet_id").orderBy("date"))
     runs = (days.withColumn("run", F.date_sub("date", rank))
             .groupBy("pet_id", "run")
