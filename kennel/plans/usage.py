@@ -381,8 +381,9 @@ def owner_activity_heatmap(inputs: PetInputs) -> DataFrame:
     counted per registry row like every consolidated figure.
     """
     weekday = (F.weekday("date") + 1).alias("weekday")
-    facts = entry_facts(inputs, log_by=["year_month", weekday], registry_by=["owner_age_group"])
+    log = unified_log(inputs)
+    # A pet has one fact per cell of the matrix, so counting facts counts pets.
+    facts = entry_facts(inputs, log_by=["year_month", weekday], registry_by=["owner_age_group"], log=log, width=width_for(log))
     return (facts.where(F.col("weekday").isNotNull())
             .groupBy("owner_age_group", "year_month", "weekday")
-            .agg(F.sum("entries").cast("long").alias("entries"),
-                 F.count_distinct("pet_id").alias("pets")))
+            .agg(F.sum("entries").cast("long").alias("entries"), F.count("pet_id").alias("pets")))
