@@ -53,10 +53,11 @@ def monthly_active_pets(inputs: PetInputs) -> DataFrame:
 
 def daily_entry_counts(inputs: PetInputs) -> DataFrame:
     """Entries and distinct pets per (date, activity_type)."""
-    facts = entry_facts(inputs, log_by=["date", "activity_type"])
+    log = unified_log(inputs)
+    # A pet has one fact per day and label, so counting facts counts pets.
+    facts = entry_facts(inputs, log_by=["date", "activity_type"], log=log, width=width_for(log))
     return (facts.where(F.col("date").isNotNull()).groupBy("date", "activity_type")
-            .agg(F.sum("entries").cast("long").alias("count"),
-                 F.count_distinct("pet_id").alias("pets")))
+            .agg(F.sum("entries").cast("long").alias("count"), F.count("pet_id").alias("pets")))
 
 
 def weekday_activity_pattern(inputs: PetInputs) -> DataFrame:

@@ -10,6 +10,7 @@ from kennel.plans import usage
 @pytest.mark.parametrize("job", [
     lambda inputs: usage.activity_streaks(inputs.activities),
     usage.owner_activity_heatmap,
+    usage.daily_entry_counts,
 ])
 def test_width_follows_the_log(spark, monkeypatch, job):
     inputs = golden_inputs(spark)
