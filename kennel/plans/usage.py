@@ -13,6 +13,7 @@ window over the whole calendar in one task.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +44,17 @@ def _daily_entries(inputs: PetInputs) -> DataFrame:
 
 def monthly_active_pets(inputs: PetInputs) -> DataFrame:
     """Per month: entries, distinct active pets, distinct active owners."""
-    facts = entry_facts(inputs, log_by=["year_month"], registry_by=["owner_id"])
-    return (facts.where(F.col("year_month").isNotNull()).groupBy("year_month")
-            .agg(F.sum("entries").cast("long").alias("entries"),
-                 F.count_distinct("pet_id").alias("active_pets"),
-                 distinct_count("owner_id").cast("long").alias("active_owners"))
+    log = unified_log(inputs)
+    width = width_for(log)
+    # One of a pet's owners stands for it, so that no pet is counted twice.
+    first = F.col("owner_id").eqNullSafe(F.min("owner_id").over(Window.partitionBy("pet_id")))
+    inputs = replace(inputs, registry=inputs.registry.where(F.col("pet_id").isNotNull()).withColumn("first", first))
+    facts = entry_facts(inputs, log_by=["year_month"], registry_by=["owner_id", "first"], log=log, width=width)
+    owners = (facts.where(F.col("year_month").isNotNull()).repartition(width, "year_month", "owner_id")
+              .groupBy("year_month", "owner_id").agg(F.sum("entries").alias("entries"), F.count_if("first").alias("pets")))
+    return (owners.groupBy("year_month")
+            .agg(F.sum("entries").cast("long").alias("entries"), F.sum("pets").cast("long").alias("active_pets"),
+                 F.count(F.lit(1)).alias("active_owners"))
             .orderBy("year_month"))
 
 
