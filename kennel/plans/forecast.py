@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kennel.operators.skew import width_for
 from kennel.plans.consolidate import stack_logs
 from kennel.sources.tables import PetInputs
 
@@ -25,10 +26,10 @@ SPANS = (30, 60, 90, 180, 365)
 FEATURES = ("last_age", "first_age", "entries", "mean_gap", *(f"days_{n}" for n in SPANS))
 
 
-def usage(days: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per pet with what its entries up to ``as_of``, arrived by then, say about its usage."""
+def usage(days: DataFrame, as_of: dt.date, width: int) -> DataFrame:
+    """One row per pet with what its entries up to ``as_of``, arrived by then, say about its usage; found in ``width`` tasks."""
     age = F.datediff(F.lit(as_of), "date")
-    known = days.where((F.col("date") <= F.lit(as_of)) & (F.col("drop_date") <= F.lit(as_of)))
+    known = days.where((F.col("date") <= F.lit(as_of)) & (F.col("drop_date") <= F.lit(as_of))).repartition(width, "pet_id")
     per_day = known.groupBy("pet_id", age.alias("age")).agg(F.sum("entries").alias("entries"))
     rows = per_day.groupBy("pet_id").agg(
         F.min("age").alias("last_age"), F.max("age").alias("first_age"), F.sum("entries").alias("entries"), F.count("*").alias("n"),
@@ -53,13 +54,15 @@ def inactivity_forecast(inputs: PetInputs, as_of: dt.date = AS_OF) -> DataFrame:
     """
     registered = inputs.registry.select("pet_id").where(F.col("pet_id").isNotNull()).distinct()
     # A pet's entries are counted per day and night first.
-    days = (stack_logs(inputs.activities, inputs.health, keep_drop_date=True).where(F.col("date").isNotNull())
+    log = stack_logs(inputs.activities, inputs.health, keep_drop_date=True)
+    width = width_for(log)
+    days = (log.where(F.col("date").isNotNull()).select("pet_id", "date", "drop_date").repartition(width, "pet_id", "date")
             .groupBy("pet_id", "date", "drop_date").agg(F.count("*").alias("entries"))
             .join(registered, "pet_id", "left_semi").checkpoint())
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
-    now = with_silence(features.transform(usage(days, as_of)), days, as_of)
+    now = with_silence(features.transform(usage(days, as_of, width)), days, as_of)
     earlier, arrived = as_of - dt.timedelta(QUIET_DAYS), days.where(F.col("drop_date") <= F.lit(as_of))
-    past = with_silence(features.transform(usage(arrived, earlier)), arrived, earlier).select(
+    past = with_silence(features.transform(usage(arrived, earlier, width)), arrived, earlier).select(
         "raw", F.col("fell_silent").cast("double").alias("label")).checkpoint()
     if past.isEmpty():
         return now.select("pet_id", F.lit(0.5).alias("risk"), "fell_silent")

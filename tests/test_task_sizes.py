@@ -4,7 +4,7 @@ import pytest
 
 from builders import GOLDEN_ACTIVITIES, GOLDEN_HEALTH, golden_inputs, pet_inputs
 from kennel.operators import skew
-from kennel.plans import usage
+from kennel.plans import forecast, usage
 
 
 @pytest.mark.parametrize("job", [
@@ -21,6 +21,12 @@ def test_width_follows_the_log(spark, monkeypatch, job):
     assert any(f", {n}), REPARTITION_BY_NUM" in plan for n in rows)
 
 
+def test_usage_is_found_in_so_many_tasks(spark):
+    days = spark.sql("SELECT 1L pet_id, DATE'2024-01-01' date, DATE'2024-01-02' drop_date, 2L entries")
+    plan = forecast.usage(days, forecast.AS_OF, 17)._jdf.queryExecution().toString()
+    assert ", 17), REPARTITION_BY_NUM" in plan
+
+
 def test_pets_with_several_owners_count_once_a_month(spark):
     # Pet 12 has two owners, one of them listed twice; pet 10 has a known owner and an unknown one.
     registry = [(2, 12, None, "Dog"), (3, 12, None, "Dog"), (3, 12, None, "Dog"), (1, 10, None, "Dog"), (None, 10, None, "Dog"),
