@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kennel.functions.cleaning import year_month
+from kennel.operators.skew import width_for
 from kennel.plans.consolidate import clean_log, stack_logs
 from kennel.plans.drops import (drop_gate_results, file_gate_counts, lines_of_passed_files,
                                 log_entries)
@@ -175,8 +176,10 @@ def run_event_dedup(spark: SparkSession, activities: str, health: str, checkpoin
     log = _log_streams(spark, activities, health, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.groupBy(*ENTRY_KEY).agg(F.min("drop_date").alias("first_drop_date"),
-                                                F.count(F.lit(1)).alias("copies"))
+        # Few entries repeat, so counting before the shuffle would only fill memory.
+        rows = batch.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *ENTRY_KEY)
+        entries = rows.groupBy(*ENTRY_KEY).agg(F.min("drop_date").alias("first_drop_date"),
+                                               F.count(F.lit(1)).alias("copies"))
         write_batch(entries, f"{out}/entries", batch_id)
 
     run_available(log.writeStream.foreachBatch(handle), checkpoint, "event_dedup")
@@ -189,7 +192,8 @@ def read_event_dedup(spark: SparkSession, out: str) -> DataFrame:
         T.StructField("duration_minutes", T.StringType()), T.StructField("issue", T.StringType()),
         T.StructField("resolution", T.StringType()),
         T.StructField("first_drop_date", T.DateType()), T.StructField("copies", T.LongType())])
-    return (read_batches(spark, f"{out}/entries", schema).groupBy(*ENTRY_KEY)
+    entries = read_batches(spark, f"{out}/entries", schema)
+    return (entries.repartition(width_for(entries), *ENTRY_KEY).groupBy(*ENTRY_KEY)
             .agg(F.min("first_drop_date").alias("first_drop_date"), F.sum("copies").alias("copies")))
 
 

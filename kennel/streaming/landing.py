@@ -55,7 +55,7 @@ def log_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     """Store one micro-batch's rows under ``out/batch_id=<n>``, replacing them."""
-    df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:

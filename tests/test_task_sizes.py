@@ -5,6 +5,7 @@ import pytest
 from builders import GOLDEN_ACTIVITIES, GOLDEN_HEALTH, golden_inputs, pet_inputs
 from kennel.operators import skew
 from kennel.plans import forecast, usage
+from kennel.streaming.jobs import read_event_dedup
 
 
 @pytest.mark.parametrize("job", [
@@ -33,3 +34,8 @@ def test_pets_with_several_owners_count_once_a_month(spark):
                 (None, 13, None, "Fish"), (5, None, None, "Cat")]
     got = usage.monthly_active_pets(pet_inputs(spark, registry, GOLDEN_ACTIVITIES, GOLDEN_HEALTH)).collect()
     assert list(map(tuple, got)) == [("2023-01", 4, 1, 2), ("2023-02", 7, 2, 4), ("2023-10", 2, 1, 1)]
+
+
+def test_distinct_entries_are_merged_in_tasks_of_their_own(spark, scratch):
+    plan = read_event_dedup(spark, f"{scratch}/nothing")._jdf.queryExecution().toString()
+    assert ", 4), REPARTITION_BY_NUM" in plan
