@@ -52,16 +52,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> Dat
 
     def pieces(batches):
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                rows = []
-                for doc, ids in zip(part.column("doc_id").to_pylist(),
-                                    encoder(tokenizer).encode(part.column("text").to_pylist())):
-                    ids += end
-                    for n, at in enumerate(range(0, len(ids), 4 * length)):
-                        cut = ids[at:at + 4 * length]
-                        rows.append((doc, n, at // 4, len(cut) // 4, zlib.crc32(cut)))
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            rows = []
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer).encode(batch.column("text"))):
+                ids += end
+                for n, at in enumerate(range(0, len(ids), 4 * length)):
+                    cut = ids[at:at + 4 * length]
+                    rows.append((doc, n, at // 4, len(cut) // 4, zlib.crc32(cut)))
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), types)],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])

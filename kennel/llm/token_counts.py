@@ -34,8 +34,7 @@ def with_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
     """``docs`` with the ``tokens`` of each whole text (0 for NULL) and the tokenizer's ``version``."""
     @F.pandas_udf("long")
     def counted(texts: pd.Series) -> pd.Series:
-        ids = (part for k in range(0, len(texts), 500) for part in encoder(tokenizer).encode(texts[k:k + 500].tolist()))
-        return pd.Series([len(i) // 4 for i in ids], dtype="int64")
+        return pd.Series([len(ids) // 4 for ids in encoder(tokenizer).encode(texts.tolist())], dtype="int64")
 
     version = os.path.splitext(os.path.basename(tokenizer))[0]
     return docs.withColumns({"tokens": counted(F.col(text)), "version": F.lit(version)})

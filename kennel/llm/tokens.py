@@ -7,16 +7,20 @@ words, so a word's ids are kept and looked up.
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts of these characters alone are lower-cased and normalised one character at a time,
 # so their words can be encoded apart. Other texts are encoded whole.
-PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa1-įı-ňŊ-ž]*")
+PLAIN = r"\A[\t\n\r\x20-\x7e¡-įı-ňŊ-ž]*\z"
 # A mark that no plain text holds, to encode many words in one go.
 BETWEEN = "\x01"
 KEPT_WORDS = 1_200_000
+# Texts of about so many bytes are encoded together.
+TOGETHER = 6_000_000
 
 
 class WordEncoder:
@@ -27,7 +31,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.between = self.whole(BETWEEN)[0]
-        self.kept: dict[str, bytes] = {}
+        self.kept: dict[str, bytes] = {"": b""}
 
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -48,16 +52,33 @@ class WordEncoder:
             if len(both) == 2:
                 self.kept[word] = self.kept[both[0]] + self.kept[both[1]]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text; a NULL text has none."""
-        texts = [t or "" for t in texts]
-        split = [t.lower().split() if PLAIN.fullmatch(t) and "<|" not in t else None for t in texts]
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="int64") // TOGETHER
+        starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for start, stop in zip(starts, starts[1:]):
+            yield from self.encode_together(texts[start:stop])
+
+    def encode_together(self, texts: pa.Array) -> list[bytes]:
+        plain = pc.and_not(pc.match_substring_regex(texts, PLAIN), pc.match_substring(texts, "<|"))
+        words = pc.ascii_split_whitespace(pc.utf8_lower(pc.if_else(plain, texts, "")))
+        # Each distinct word is looked up once; its ids are then copied to all its places.
+        places = words.flatten().dictionary_encode()
+        distinct = places.dictionary.to_pylist()
         if len(self.kept) > KEPT_WORDS:
-            self.kept.clear()
-        self.keep(list(set().union(*(w for w in split if w)) - self.kept.keys()))
-        known = self.kept.__getitem__
-        return [self.whole(t).tobytes() if words is None else b"".join(map(known, words))
-                for t, words in zip(texts, split)]
+            self.kept = {"": b""}
+        self.keep([w for w in distinct if w not in self.kept])
+        known = [self.kept[w] for w in distinct]
+        stops = np.cumsum([0, *map(len, known)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), np.frombuffer(b"".join(known), "<u4"))
+        ids = ids.take(places.indices)
+        raw = ids.flatten().to_numpy().tobytes()
+        bounds = (ids.offsets.to_numpy()[words.offsets.to_numpy()] * 4).tolist()
+        out = [raw[start:stop] for start, stop in zip(bounds, bounds[1:])]
+        for n in np.flatnonzero(~plain.to_numpy(zero_copy_only=False)).tolist():
+            out[n] = self.whole(texts[n].as_py()).tobytes()
+        return out
 
 
 ENCODERS: dict[str, WordEncoder] = {}

@@ -8,9 +8,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kennel.llm import fingerprints, packing, quality, text_rules, token_counts, toxicity, url_rules
+from kennel.llm import fingerprints, packing, quality, text_rules, token_counts, tokens, toxicity, url_rules
 from kennel.llm.corpus import saved
 
 WORDS = [f"word{k}" for k in range(300)]
@@ -141,6 +142,14 @@ def test_url_rules_on_odd_and_empty_tables(odd, empty):
     assert url_rules.judge(empty, url_rules.RULES, "text").count() == 0
 
 
+def test_word_lookups_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "TOGETHER", 20)
+    texts = ["It's one, two; ONE two.", None, "", " \n", "Été ŉ a\tb", "日本 one", "<|endoftext|> one", "a\x0bb\xa0c", "one " * 30]
+    encoder = tokens.WordEncoder(tokenizer())
+    assert list(encoder.encode(texts)) == [encoder.whole(t or "").tobytes() for t in texts]
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
+
+
 def test_packing_covers_every_token_once(odd, empty):
     pieces = saved(packing.token_pieces(odd, tokenizer()), "test-pieces")
     rows = packing.pack(pieces, block_pieces=5).collect()
