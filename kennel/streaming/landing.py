@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kennel.schemas import ACTIVITY_SCHEMA, HEALTH_SCHEMA
-from kennel.session import few_listing_tasks
+from kennel.session import few_listing_tasks, few_reading_tasks
 from kennel.sources.tables import FEED_LINES_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -71,8 +71,9 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 
 def run_available(query_builder, checkpoint: str, name: str):
     """Start a query that processes everything available, then stops."""
+    spark = SparkSession.active()
     # Each micro-batch lists its files again.
-    with few_listing_tasks(SparkSession.active()):
+    with few_listing_tasks(spark), few_reading_tasks(spark):
         query = (query_builder.option("checkpointLocation", checkpoint)
                  .queryName(name).trigger(availableNow=True).start())
         query.awaitTermination()

@@ -12,7 +12,7 @@ from kennel.plans import consolidate as C
 from kennel.plans import drops as D
 from kennel.sources.tables import PetInputs
 from kennel.streaming import jobs as S
-from kennel.streaming.landing import ACTIVITY_STREAM_SCHEMA, HEALTH_STREAM_SCHEMA
+from kennel.streaming.landing import ACTIVITY_STREAM_SCHEMA, HEALTH_STREAM_SCHEMA, drop_file_stream, run_available
 
 LINES = pa.schema([("drop_file", pa.string()), ("line_no", pa.int32()), ("feed", pa.string()),
                    ("line", pa.string()), ("received_at", pa.timestamp("us", tz="UTC"))])
@@ -117,3 +117,15 @@ def test_log_streams_equal_batch(spark, scratch):
     late = {(r.drop_date, r.date): r.rows for r in S.read_late_days(spark, out["late"]).collect()}
     assert late == {(d(2023, 1, 2), d(2022, 12, 1)): 1, (d(2023, 1, 12), d(2023, 1, 1)): 1,
                     (d(2023, 1, 12), d(2023, 1, 10)): 1}
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, scratch):
+    spark.range(400).selectExpr("'f' drop_file", "int(id) line_no", "'x' feed", "'y' line", "now() received_at").repartition(
+        400).write.parquet(f"{scratch}/landing")
+    found = []
+    stream = drop_file_stream(spark, f"{scratch}/landing", 400).writeStream.foreachBatch(
+        lambda batch, _: found.append((batch.count(), batch.rdd.getNumPartitions())))
+    run_available(stream, f"{scratch}/progress", "small_files")
+    # Four cores read them, with some room for how files are dealt.
+    assert [rows for rows, _ in found] == [400] and found[0][1] <= 5
+    assert spark.conf.get("spark.sql.files.openCostInBytes") in ("4194304", "4194304b", "4MB")
